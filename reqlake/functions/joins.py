@@ -1,0 +1,31 @@
+"""Joins whose small side is broadcast only behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor by ``join_bounded``.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_bounded(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with a side whose size depends on the data.
+
+    ``small`` is materialised once (kept in executor memory and disk, and
+    recomputed from its lineage if an executor is lost) and counted. Under
+    ``max_rows`` it is broadcast, so ``big`` is joined where it is read,
+    without a shuffle. Above it the join is a shuffle join, which adaptive
+    execution splits when a key is skewed.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
