@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reqlake.functions.expressions import day_bucket, hour_bucket, is_error
 from reqlake.functions.percentiles import exact_percentiles
 from reqlake.functions.ranking import top_k, top_k_per_group
-from reqlake.operators.marts import LATENCY_NAMES, LATENCY_PROBS, error_counts
+from reqlake.operators.marts import LATENCY_NAMES, LATENCY_PROBS, error_counts, rounded_sql
+from reqlake.operators.staging import with_staging
 
 
 def traffic_by_method(staging: DataFrame) -> DataFrame:
@@ -151,3 +152,106 @@ def upstream_name_variants(staging: DataFrame) -> DataFrame:
         .where(F.col("_variants") >= 2)
         .select("upstream", "normalized", "n_records")
     )
+
+
+# Reference SQL (DuckDB) for the breakdowns, over the ``stg`` view.
+def _pct_sql(value: str = "duration_ms") -> str:
+    return ", ".join(
+        f"percentile_cont({p}) WITHIN GROUP (ORDER BY {value}) AS {name}"
+        for p, name in zip(LATENCY_PROBS, LATENCY_NAMES)
+    )
+
+
+_ERR = "(count(*) FILTER (WHERE status_code >= 400))::BIGINT"
+_DAY = "date_trunc('day', requested_at)"
+_HOUR = "date_trunc('hour', requested_at)"
+
+TRAFFIC_BY_METHOD_SQL = with_staging(f"""
+SELECT http_method, count(*)::BIGINT AS total_requests, {_ERR} AS error_requests,
+       avg(duration_ms) AS avg_duration_ms
+FROM stg GROUP BY 1
+""")
+
+STATUS_CODE_BY_DAY_SQL = with_staging(f"""
+SELECT {_DAY} AS day, status_code, count(*)::BIGINT AS requests FROM stg GROUP BY 1, 2
+""")
+
+USER_AGENT_BY_DAY_SQL = with_staging(f"""
+SELECT {_DAY} AS day, user_agent, count(*)::BIGINT AS requests FROM stg GROUP BY 1, 2
+""")
+
+UPSTREAM_DAY_LATENCY_SQL = with_staging(f"""
+SELECT {_DAY} AS day, upstream, count(*)::BIGINT AS total_requests, {_pct_sql()}
+FROM stg GROUP BY 1, 2
+""")
+
+HOURLY_LATENCY_SQL = with_staging(f"""
+SELECT {_HOUR} AS hour, count(*)::BIGINT AS total_requests, {_pct_sql()}
+FROM stg GROUP BY 1
+""")
+
+PATH_LATENCY_SQL = with_staging(f"""
+SELECT request_path, count(*)::BIGINT AS total_requests, {_ERR} AS error_requests, {_pct_sql()}
+FROM stg GROUP BY 1
+""")
+
+UPSTREAM_DAY_ERROR_RATE_SQL = with_staging(f"""
+SELECT day, upstream, n AS total_requests, e AS error_requests,
+       {rounded_sql('e', 'n', 4)} AS error_rate
+FROM (SELECT {_DAY} AS day, upstream, count(*)::BIGINT AS n, {_ERR} AS e FROM stg GROUP BY 1, 2)
+""")
+
+HOURLY_ERROR_RATE_SQL = with_staging(f"""
+SELECT hour, n AS total_requests, e AS error_requests, {rounded_sql('e', 'n', 4)} AS error_rate
+FROM (SELECT {_HOUR} AS hour, count(*)::BIGINT AS n, {_ERR} AS e FROM stg GROUP BY 1)
+""")
+
+UPSTREAM_HOUR_BYTES_SQL = with_staging(f"""
+SELECT {_HOUR} AS hour, upstream, count(*)::BIGINT AS total_requests,
+       sum(response_size)::BIGINT AS total_response_bytes
+FROM stg GROUP BY 1, 2
+""")
+
+TOP_PATHS_BY_DAY_SQL = with_staging(f"""
+SELECT day, rank, request_path, requests FROM (
+  SELECT day, request_path, requests,
+         (row_number() OVER (PARTITION BY day ORDER BY requests DESC, request_path))::INTEGER AS rank
+  FROM (SELECT {_DAY} AS day, request_path, count(*)::BIGINT AS requests FROM stg
+        WHERE requested_at IS NOT NULL AND request_path IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10
+""")
+
+TOP_CLIENTS_BY_DAY_SQL = with_staging(f"""
+SELECT day, rank, client_ip, requests, error_requests FROM (
+  SELECT *, (row_number() OVER (PARTITION BY day ORDER BY requests DESC, client_ip))::INTEGER AS rank
+  FROM (SELECT {_DAY} AS day, client_ip, count(*)::BIGINT AS requests, {_ERR} AS error_requests
+        FROM stg WHERE requested_at IS NOT NULL AND client_ip IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10
+""")
+
+BUSIEST_HOURS_SQL = with_staging(f"""
+SELECT rank, hour, total_requests, total_response_bytes FROM (
+  SELECT *, (row_number() OVER (ORDER BY total_requests DESC, hour))::INTEGER AS rank
+  FROM (SELECT {_HOUR} AS hour, count(*)::BIGINT AS total_requests,
+               sum(response_size)::BIGINT AS total_response_bytes
+        FROM stg WHERE requested_at IS NOT NULL GROUP BY 1))
+WHERE rank <= 24
+""")
+
+SLOW_REQUESTS_SQL = with_staging(f"""
+SELECT s.*, p.day, p.day_p99
+FROM stg s JOIN (
+  SELECT {_DAY} AS day, percentile_cont(0.99) WITHIN GROUP (ORDER BY duration_ms) AS day_p99
+  FROM stg WHERE requested_at IS NOT NULL GROUP BY 1) p
+  ON date_trunc('day', s.requested_at) = p.day
+WHERE s.duration_ms > p.day_p99
+""")
+
+UPSTREAM_VARIANTS_SQL = with_staging("""
+SELECT upstream, normalized, n_records FROM (
+  SELECT upstream, normalized, n_records, count(*) OVER (PARTITION BY normalized) AS spellings
+  FROM (SELECT upstream, lower(regexp_replace(upstream, '^\\s+|\\s+$', '', 'g')) AS normalized,
+               count(*)::BIGINT AS n_records
+        FROM stg WHERE upstream IS NOT NULL GROUP BY 1))
+WHERE spellings >= 2
+""")

@@ -80,3 +80,23 @@ def load_run_preview(load_runs: DataFrame, source: DataFrame) -> DataFrame:
     return runs.join(F.broadcast(matched), "run_id", "left").select(
         "run_id", "valid", F.coalesce("matched_rows", F.lit(0)).cast("long").alias("matched_rows")
     )
+
+
+# Reference SQL (DuckDB) over ``load_runs`` and ``requests``.
+_VALID_SQL = """(interval_start = date_trunc('day', interval_start)
+  AND interval_end = date_trunc('day', interval_end) AND interval_end > interval_start)"""
+
+LOAD_RUN_VALIDATION_SQL = f"""
+SELECT run_id, run_type, valid,
+       (CASE WHEN valid THEN datediff('day', interval_start, interval_end) ELSE 0 END)::INTEGER AS days,
+       CASE WHEN valid THEN 'ok' WHEN interval_end = interval_start THEN 'empty'
+            WHEN interval_end < interval_start THEN 'reversed' ELSE 'not_whole_days' END AS reason
+FROM (SELECT *, coalesce({_VALID_SQL}, false) AS valid FROM load_runs)
+"""
+
+LOAD_RUN_PREVIEW_SQL = f"""
+SELECT r.run_id, coalesce({_VALID_SQL}, false) AS valid,
+       (SELECT count(*) FROM requests q
+        WHERE q.created_at >= r.interval_start AND q.created_at < r.interval_end)::BIGINT AS matched_rows
+FROM load_runs r
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reqlake.functions.expressions import day_bucket, hour_bucket, is_error, rounded_ratio
 from reqlake.functions.percentiles import exact_percentiles
+from reqlake.operators.staging import with_staging
 
 LATENCY_NAMES = ["p50_duration_ms", "p95_duration_ms", "p99_duration_ms"]
 LATENCY_PROBS = (0.5, 0.95, 0.99)
@@ -121,3 +122,88 @@ def mart_consistency(staging: DataFrame, marts: dict[str, DataFrame]) -> DataFra
         same = same & (F.col(t) == F.col("staging_rows"))
     same = same & (F.col("errors_by_day") == F.col("errors_by_upstream"))
     return row.withColumn("consistent", same)
+
+
+# Reference SQL (DuckDB) for the marts over the ``stg`` view. Ratios use exact
+# integer rounding, halves away from zero.
+def rounded_sql(num: str, den: str, digits: int) -> str:
+    scale = 10**digits
+    q = f"((2 * abs({num}) * {scale} + abs({den})) // (2 * abs({den})))"
+    return (
+        f"(CASE WHEN {den} = 0 THEN NULL WHEN {q} = 0 THEN 0.0 "
+        f"ELSE sign({num}) * sign({den}) * {q}::DOUBLE / {scale} END)"
+    )
+
+
+HOURLY_TRAFFIC_BODY = """
+SELECT date_trunc('hour', requested_at) AS hour, count(*)::BIGINT AS total_requests,
+       sum(response_size)::BIGINT AS total_response_bytes
+FROM stg GROUP BY 1
+"""
+
+DAILY_LATENCY_BODY = """
+SELECT date_trunc('day', requested_at) AS day, count(*)::BIGINT AS total_requests,
+       percentile_cont(0.5) WITHIN GROUP (ORDER BY duration_ms) AS p50_duration_ms,
+       percentile_cont(0.95) WITHIN GROUP (ORDER BY duration_ms) AS p95_duration_ms,
+       percentile_cont(0.99) WITHIN GROUP (ORDER BY duration_ms) AS p99_duration_ms
+FROM stg GROUP BY 1
+"""
+
+DAILY_ERROR_RATE_BODY = f"""
+SELECT day, n AS total_requests, e AS error_requests, {rounded_sql('e', 'n', 4)} AS error_rate
+FROM (SELECT date_trunc('day', requested_at) AS day, count(*)::BIGINT AS n,
+             (count(*) FILTER (WHERE status_code >= 400))::BIGINT AS e
+      FROM stg GROUP BY 1)
+"""
+
+UPSTREAM_TRAFFIC_BODY = f"""
+SELECT upstream, n AS total_requests, {rounded_sql('s', 'c', 2)} AS avg_duration_ms,
+       e AS error_requests
+FROM (SELECT upstream, count(*)::BIGINT AS n, sum(duration_ms)::BIGINT AS s,
+             count(duration_ms)::BIGINT AS c,
+             (count(*) FILTER (WHERE status_code >= 400))::BIGINT AS e
+      FROM stg GROUP BY 1)
+"""
+
+HOURLY_TRAFFIC_SQL = with_staging(HOURLY_TRAFFIC_BODY)
+DAILY_LATENCY_SQL = with_staging(DAILY_LATENCY_BODY)
+DAILY_ERROR_RATE_SQL = with_staging(DAILY_ERROR_RATE_BODY)
+UPSTREAM_TRAFFIC_SQL = with_staging(UPSTREAM_TRAFFIC_BODY)
+
+OVERVIEW_SQL = with_staging(
+    """
+SELECT lat.day, lat.total_requests, lat.p95_duration_ms, err.error_rate
+FROM lat LEFT JOIN err ON lat.day IS NOT DISTINCT FROM err.day
+""",
+    lat=DAILY_LATENCY_BODY,
+    err=DAILY_ERROR_RATE_BODY,
+)
+
+MART_CONSISTENCY_SQL = with_staging(
+    """
+SELECT *, (hour_total = staging_rows AND latency_total = staging_rows
+           AND error_rate_total = staging_rows AND upstream_total = staging_rows
+           AND errors_by_day = errors_by_upstream) AS consistent FROM t
+""",
+    h=HOURLY_TRAFFIC_BODY,
+    l=DAILY_LATENCY_BODY,
+    r=DAILY_ERROR_RATE_BODY,
+    u=UPSTREAM_TRAFFIC_BODY,
+    t="""SELECT (SELECT count(*) FROM stg)::BIGINT AS staging_rows,
+       (SELECT coalesce(sum(total_requests), 0) FROM h)::BIGINT AS hour_total,
+       (SELECT coalesce(sum(total_requests), 0) FROM l)::BIGINT AS latency_total,
+       (SELECT coalesce(sum(total_requests), 0) FROM r)::BIGINT AS error_rate_total,
+       (SELECT coalesce(sum(total_requests), 0) FROM u)::BIGINT AS upstream_total,
+       (SELECT coalesce(sum(error_requests), 0) FROM r)::BIGINT AS errors_by_day,
+       (SELECT coalesce(sum(error_requests), 0) FROM u)::BIGINT AS errors_by_upstream""",
+)
+
+
+def _over_dedup(body: str) -> str:
+    from reqlake.operators.staging import DEDUP_BODY
+
+    return with_staging(body.replace("FROM stg", "FROM dedup"), dedup=DEDUP_BODY)
+
+
+DEDUP_ERROR_RATE_SQL = _over_dedup(DAILY_ERROR_RATE_BODY)
+DEDUP_UPSTREAM_TRAFFIC_SQL = _over_dedup(UPSTREAM_TRAFFIC_BODY)

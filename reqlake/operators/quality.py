@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reqlake.functions.expressions import day_bucket
 from reqlake.functions.joins import join_bounded
+from reqlake.operators.staging import with_staging
 from reqlake.schema import STAGING_COLUMNS
 
 
@@ -211,3 +212,117 @@ def checks_by_day(staging: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return daily.select("day", "total_rows", F.explode(entries).alias("e")).select(
         "day", "e.column_name", "e.check_name", "e.failures", "total_rows"
     )
+
+
+# Reference SQL (DuckDB) for the checks, over the ``stg`` view and ``check_rules``.
+def _quoted(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+_ACCEPTED = _quoted(DECLARED_CHECKS[3][3])
+_NOT_NULL_COLUMNS = [c for m, c, k, _ in DECLARED_CHECKS if m == "stg_requests" and k == "not_null"]
+_STAGING_LIST = ", ".join(STAGING_COLUMNS)
+_DUPS = "SELECT request_id FROM stg WHERE request_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
+
+# (column, check, SQL predicate on a staging row) for the nine row-level rules
+_ROW_PREDICATES = [
+    ("request_id", "not_null", "request_id IS NULL"),
+    ("http_method", "not_null", "http_method IS NULL"),
+    ("http_method", "accepted_values", f"http_method NOT IN ({_ACCEPTED})"),
+    ("status_code", "not_null", "status_code IS NULL"),
+    ("duration_ms", "not_null", "duration_ms IS NULL"),
+    ("duration_ms", "non_negative", "duration_ms < 0"),
+    ("response_size", "not_null", "response_size IS NULL"),
+    ("response_size", "non_negative", "response_size < 0"),
+    ("requested_at", "not_null", "requested_at IS NULL"),
+]
+
+CHECK_NOT_NULL_SQL = with_staging(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, {_STAGING_LIST} FROM stg WHERE {c} IS NULL"
+        for c in _NOT_NULL_COLUMNS
+    )
+)
+
+CHECK_NON_NEGATIVE_SQL = with_staging(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, {_STAGING_LIST} FROM stg WHERE {c} < 0"
+        for c in ("duration_ms", "response_size")
+    )
+)
+
+CHECK_UNIQUE_SQL = with_staging("""
+SELECT request_id AS unique_field, count(*)::BIGINT AS n_records
+FROM stg WHERE request_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+""")
+
+CHECK_ACCEPTED_VALUES_SQL = with_staging(f"""
+SELECT http_method AS value_field, count(*)::BIGINT AS n_records
+FROM stg WHERE http_method NOT IN ({_ACCEPTED}) GROUP BY 1
+""")
+
+ROW_CHECK_FAILURES_SQL = with_staging(
+    """
+SELECT * FROM (
+  SELECT {cols}, list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS failed_checks
+  FROM stg s LEFT JOIN (SELECT request_id AS dup_id FROM dups) d ON s.request_id = d.dup_id)
+WHERE len(failed_checks) > 0
+""".format(
+        cols=", ".join(f"s.{c}" for c in STAGING_COLUMNS),
+        flags=", ".join(
+            [f"CASE WHEN {p} THEN '{c}:{k}' END" for c, k, p in _ROW_PREDICATES]
+            + ["CASE WHEN d.dup_id IS NOT NULL THEN 'request_id:unique' END"]
+        ),
+    ),
+    dups=_DUPS,
+)
+
+CHECKS_BY_DAY_SQL = with_staging(
+    "\nUNION ALL\n".join(
+        f"SELECT day, '{c}' AS column_name, '{k}' AS check_name, "
+        f"(count(*) FILTER (WHERE {p}))::BIGINT AS failures, count(*)::BIGINT AS total_rows "
+        f"FROM daily GROUP BY day"
+        for c, k, p in _ROW_PREDICATES
+    ),
+    daily="SELECT date_trunc('day', requested_at) AS day, * FROM stg",
+)
+
+
+def _check_suite_sql() -> str:
+    from reqlake.operators import marts
+
+    results = [
+        ("stg_requests", "request_id", "unique", f"SELECT count(*) FROM ({_DUPS})"),
+        ("stg_requests", "http_method", "accepted_values",
+         f"SELECT count(DISTINCT http_method) FROM stg WHERE http_method NOT IN ({_ACCEPTED})"),
+    ]
+    results += [
+        ("stg_requests", c, k, f"SELECT count(*) FROM stg WHERE {p}")
+        for c, k, p in _ROW_PREDICATES
+        if k != "accepted_values"
+    ]
+    results += [
+        (m, c, "not_null", f"SELECT count(*) FROM {m} WHERE {c} IS NULL")
+        for m, c, k, _ in DECLARED_CHECKS
+        if m != "stg_requests"
+    ]
+    rows = "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS model, '{c}' AS column_name, '{k}' AS check_name, ({q}) AS failures"
+        for m, c, k, q in results
+    )
+    return with_staging(
+        """
+SELECT r.rule_id, r.model, r.column_name, r.check_name, f.failures::BIGINT AS failures,
+       (f.failures = 0) AS passed
+FROM check_rules r JOIN results f
+  ON r.model = f.model AND r.column_name = f.column_name AND r.check_name = f.check_name
+""",
+        mart_traffic_by_hour=marts.HOURLY_TRAFFIC_BODY,
+        mart_latency_percentiles=marts.DAILY_LATENCY_BODY,
+        mart_error_rate=marts.DAILY_ERROR_RATE_BODY,
+        mart_traffic_by_upstream=marts.UPSTREAM_TRAFFIC_BODY,
+        results=rows,
+    )
+
+
+CHECK_SUITE_SQL = _check_suite_sql()

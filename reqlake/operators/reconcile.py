@@ -111,3 +111,44 @@ def days_to_reload(source: DataFrame, archive: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("day", "reason", "source_rows", "archive_rows")
     )
+
+
+# Reference SQL (DuckDB) over ``requests`` and ``raw_requests``: copies of
+# each distinct row per date on both sides.
+_COLS = ", ".join(RAW_COLUMNS)
+COPY_COUNTS_SQL = f"""
+WITH src AS (SELECT CAST(created_at AS DATE) AS day, {_COLS}, 1 AS s, 0 AS a
+             FROM requests WHERE created_at IS NOT NULL),
+arc AS (SELECT make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS day,
+               {_COLS}, 0 AS s, 1 AS a FROM raw_requests),
+c AS (SELECT day, {_COLS}, sum(s)::BIGINT AS sc, sum(a)::BIGINT AS ac
+      FROM (SELECT * FROM src UNION ALL SELECT * FROM arc) GROUP BY ALL)
+"""
+
+ARCHIVE_RECONCILIATION_SQL = COPY_COUNTS_SQL + """
+SELECT day, sum(sc)::BIGINT AS source_rows, sum(ac)::BIGINT AS archive_rows,
+       sum(greatest(sc - ac, 0))::BIGINT AS missing_in_archive,
+       sum(greatest(ac - sc, 0))::BIGINT AS missing_in_source
+FROM c GROUP BY day
+"""
+
+LATE_ROWS_SQL = COPY_COUNTS_SQL + f"""
+SELECT {_COLS}, day FROM (
+  SELECT *, unnest(range(sc - ac)) AS k FROM c
+  WHERE sc > ac AND day IN (SELECT day FROM arc))
+"""
+
+ARCHIVE_ONLY_ROWS_SQL = COPY_COUNTS_SQL + f"""
+SELECT {_COLS}, strftime(day, '%Y') AS year, strftime(day, '%m') AS month,
+       strftime(day, '%d') AS day
+FROM (SELECT *, unnest(range(ac - sc)) AS k FROM c WHERE ac > sc)
+"""
+
+DAYS_TO_RELOAD_SQL = COPY_COUNTS_SQL + """
+SELECT day, reason, source_rows, archive_rows FROM (
+  SELECT day, sum(sc)::BIGINT AS source_rows, sum(ac)::BIGINT AS archive_rows,
+         CASE WHEN sum(sc) > 0 AND sum(ac) = 0 THEN 'missing'
+              WHEN sum(ac) > 0 AND bool_or(sc <> ac) THEN 'stale' END AS reason
+  FROM c GROUP BY day)
+WHERE reason IS NOT NULL
+"""

@@ -60,3 +60,38 @@ def dedup_requests(staging: DataFrame) -> DataFrame:
     )
     no_id = staging.where(F.col("request_id").isNull())
     return kept.select(*STAGING_COLUMNS).unionByName(no_id.select(*STAGING_COLUMNS))
+
+
+# Reference SQL (DuckDB) over a ``raw_requests`` view: the staging rows.
+STAGING_SQL = """
+SELECT id AS request_id, method AS http_method, path AS request_path, status_code,
+       duration_ms, response_size, upstream, client_ip, user_agent,
+       CAST(created_at AS TIMESTAMP) AS requested_at
+FROM raw_requests
+"""
+
+def with_staging(body: str, **ctes: str) -> str:
+    """Reference SQL ``body`` preceded by the ``stg`` view and further named views."""
+    parts = [f"stg AS ({STAGING_SQL})"] + [f"{name} AS ({sql})" for name, sql in ctes.items()]
+    return "WITH " + ",\n".join(parts) + "\n" + body
+
+
+# Reference SQL: staging with one newest row per non-NULL id, NULL ids kept.
+DEDUP_BODY = """
+SELECT request_id, http_method, request_path, status_code, duration_ms, response_size,
+       upstream, client_ip, user_agent, requested_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY request_id
+        ORDER BY requested_at DESC NULLS LAST, http_method DESC NULLS LAST,
+                 request_path DESC NULLS LAST, status_code DESC NULLS LAST,
+                 duration_ms DESC NULLS LAST, response_size DESC NULLS LAST,
+                 upstream DESC NULLS LAST, client_ip DESC NULLS LAST,
+                 user_agent DESC NULLS LAST) AS rn
+      FROM stg WHERE request_id IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT * FROM stg WHERE request_id IS NULL
+"""
+
+STAGING_VIEW_SQL = with_staging("SELECT * FROM stg")
+DEDUP_SQL = with_staging(DEDUP_BODY)

@@ -63,3 +63,23 @@ def latest_requests(source: DataFrame, n: int = 5) -> DataFrame:
 def total_count(source: DataFrame) -> DataFrame:
     """Rows in the whole table; 0 when it is empty."""
     return source.agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+# Reference SQL (DuckDB) over ``requests`` and ``raw_requests``; the interval
+# is the whole source span, from its first midnight to the one after its end.
+_SPAN = """created_at >= (SELECT date_trunc('day', min(created_at)) FROM requests)
+  AND created_at < (SELECT date_trunc('day', max(created_at)) + INTERVAL 1 DAY FROM requests)"""
+
+INTERVAL_EXTRACT_SQL = f"SELECT {', '.join(RAW_COLUMNS)} FROM requests WHERE {_SPAN}"
+
+INTERVAL_PREVIEW_SQL = f"""
+SELECT {', '.join(PREVIEW_COLUMNS)}, (count(*) OVER ())::BIGINT AS matched_rows
+FROM requests WHERE {_SPAN}
+"""
+
+LATEST_REQUESTS_SQL = f"""
+SELECT {', '.join(PREVIEW_COLUMNS)}, (SELECT count(*) FROM requests)::BIGINT AS total_rows
+FROM requests ORDER BY created_at DESC NULLS FIRST, id DESC NULLS FIRST LIMIT 5
+"""
+
+RAW_SCAN_SQL = "SELECT * FROM raw_requests"
