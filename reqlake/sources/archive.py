@@ -188,3 +188,12 @@ def day_row_counts(spark: SparkSession, root: str, days: Iterable[dt.date]) -> d
     )
     found = {r["day"]: int(r["n"]) for r in present}
     return {d: found.get(d, 0) for d in days}
+
+
+def write_archive_copy(archived: DataFrame, root: str) -> None:
+    """Copy archive rows (ten columns plus keys) into a new partitioned folder.
+
+    The rows keep the keys they already carry, so a copied archive has the
+    same partitions, half-day and missing days included.
+    """
+    _writer(archived.select(*RAW_COLUMNS, *PARTITION_COLUMNS)).mode("errorifexists").parquet(root)
