@@ -36,6 +36,7 @@ def exact_percentiles(
     names: Sequence[str] | None = None,
     count_name: str | None = "total_requests",
     sums: Mapping[str, Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per-group row count and exact percentiles of ``value``.
 
@@ -43,13 +44,15 @@ def exact_percentiles(
     ``count_name`` but not in the percentiles; a group without non-NULL values
     gets NULL percentiles. ``sums`` maps output names to additive row-level
     aggregates (``count_if``, ``sum``) that ride along in the same passes, so
-    no second scan or join is needed for them.
+    no second scan or join is needed for them. ``weight`` names a column of
+    row multiplicities when the input is already counted per value.
     """
     keys = list(keys)
     names = list(names) if names is not None else percentile_names(value, probs)
     sums = dict(sums or {})
+    rows = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
     counted = df.groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias(_CNT), *[agg.alias(name) for name, agg in sums.items()]
+        rows.alias(_CNT), *[agg.alias(name) for name, agg in sums.items()]
     )
 
     part = Window.partitionBy(*keys)
