@@ -28,10 +28,9 @@ def interval_extract(source: DataFrame, start, end) -> tuple[DataFrame, Observat
     returned DataFrame is first executed (``observation.get["matched_rows"]``).
     """
     observation = Observation("interval_extract")
-    rows = interval_rows(source, start, end).observe(
-        observation, F.count(F.lit(1)).alias("matched_rows")
-    )
-    return rows.orderBy(F.asc_nulls_last("created_at")), observation
+    ordered = interval_rows(source, start, end).orderBy(F.asc_nulls_last("created_at"))
+    # observed above the sort: the sort's sampling pass must not count rows
+    return ordered.observe(observation, F.count(F.lit(1)).alias("matched_rows")), observation
 
 
 def interval_preview(source: DataFrame, start, end) -> DataFrame:
