@@ -284,3 +284,12 @@ def load_run_validation(spark, tables_dir):
 def load_run_preview(spark, tables_dir):
     t = TableFolder(spark, tables_dir)
     return queue.load_run_preview(t.load_runs(), t.requests())
+
+
+# --- anomalies -----------------------------------------------------------------
+
+
+def latency_anomaly_detection(spark, tables_dir):
+    from reqlake.operators.anomaly import latency_anomaly_detection as detect
+
+    return detect(staging(spark, tables_dir))
