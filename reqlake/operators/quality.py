@@ -100,18 +100,28 @@ def row_violation(rule: Rule) -> Column:
     raise ValueError(f"{rule.check_name} is not a row-level check")
 
 
-def _report_row(rule: Rule, failures: Column) -> list[Column]:
-    return [
+def _report_entry(rule: Rule, failures: Column) -> Column:
+    return F.struct(
         F.lit(rule.rule_id).cast("long").alias("rule_id"),
         F.lit(rule.model).alias("model"),
         F.lit(rule.column_name).alias("column_name"),
         F.lit(rule.check_name).alias("check_name"),
         failures.cast("long").alias("failures"),
-    ]
+    )
+
+
+def _entries(summary: DataFrame, entries: list[Column]) -> DataFrame:
+    """Unpack one summary row into one report row per rule."""
+    return summary.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 def rule_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One report row per rule: ``rule_id, model, column_name, check_name, failures, passed``."""
+    """One report row per rule: ``rule_id, model, column_name, check_name, failures, passed``.
+
+    Per model, every counting rule is one ``count_if`` of a single aggregate
+    (one scan), and its row is unpacked into report rows afterwards, so the
+    optimiser cannot split the aggregate into one scan per rule.
+    """
     parts: list[DataFrame] = []
     for model in dict.fromkeys(r.model for r in rules):
         if model not in models:
@@ -121,14 +131,13 @@ def rule_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Dat
         counted = [r for r in mine if r.check_name in ("not_null", "non_negative")]
         if counted:
             fused = df.agg(*[F.count_if(row_violation(r)).alias(f"r{r.rule_id}") for r in counted])
-            for r in counted:
-                parts.append(fused.select(*_report_row(r, F.col(f"r{r.rule_id}"))))
+            parts.append(_entries(fused, [_report_entry(r, F.col(f"r{r.rule_id}")) for r in counted]))
         for r in mine:
             if r.check_name == "accepted_values":
                 bad = df.where(row_violation(r)).agg(F.count_distinct(r.column_name).alias("f"))
-                parts.append(bad.select(*_report_row(r, F.col("f"))))
+                parts.append(_entries(bad, [_report_entry(r, F.col("f"))]))
             elif r.check_name == "unique":
-                parts.append(unique_failures(df, r.column_name).select(*_report_row(r, F.col("f"))))
+                parts.append(_entries(unique_failures(df, r.column_name), [_report_entry(r, F.col("f"))]))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
