@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +18,16 @@ def join_bounded(
 ) -> DataFrame:
     """Join ``big`` with a side whose size depends on the data.
 
-    ``small`` is materialised once (kept in executor memory and disk, and
-    recomputed from its lineage if an executor is lost) and counted. Under
-    ``max_rows`` it is broadcast, so ``big`` is joined where it is read,
-    without a shuffle. Above it the join is a shuffle join, which adaptive
-    execution splits when a key is skewed.
+    ``small`` is materialised once as a checkpoint in the session's shared
+    checkpoint folder (so losing an executor loses nothing and its lineage is
+    cut) and counted. Under ``max_rows`` it is broadcast, so ``big`` is joined
+    where it is read, without a shuffle. Above it the join is a shuffle join,
+    which adaptive execution splits when a key is skewed.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    from reqlake.session import checkpoint_root
+
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

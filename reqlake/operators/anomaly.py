@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from reqlake.functions.expressions import hour_bucket, is_error, safe_ratio
 from reqlake.functions.joins import join_bounded
 from reqlake.functions.percentiles import exact_percentiles
+from reqlake.operators.breakdowns import normalized_upstream
 
 # z-score above which an hour's error or slow-request count is anomalous.
 SCORE_THRESHOLD = 5.0
@@ -37,10 +38,6 @@ ERROR_RATE_MARGIN = 0.10
 SLOW_SHARE_MARGIN = 0.20
 
 
-def normalized_upstream(c: str = "upstream") -> Column:
-    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
-
-
 def _z(k: str, n: str, p: str) -> Column:
     expected = F.col(n) * F.col(p)
     spread = F.sqrt(F.greatest(expected * (F.lit(1.0) - F.col(p)), F.lit(1.0)))

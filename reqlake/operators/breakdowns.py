@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqlake.functions.expressions import day_bucket, hour_bucket, is_error
+from reqlake.functions.expressions import day_bucket, hour_bucket, is_error, rounded_ratio
 from reqlake.functions.percentiles import exact_percentiles
 from reqlake.functions.ranking import top_k, top_k_per_group
 from reqlake.operators.marts import LATENCY_NAMES, LATENCY_PROBS, error_counts, rounded_sql
@@ -132,6 +132,43 @@ def slow_requests_by_day(staging: DataFrame) -> DataFrame:
     return joined.where(F.col("duration_ms") > F.col("day_p99")).drop("_p99_day")
 
 
+def normalized_upstream(c: str = "upstream") -> F.Column:
+    """Upstream name without surrounding white space, lower-cased."""
+    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+
+
+def upstream_health_by_day(staging: DataFrame) -> DataFrame:
+    """Per backend (spelling variants merged) and UTC day: traffic, errors, latency.
+
+    One row per (normalized upstream, day) present, NULL upstream and NULL
+    day one group each: ``total_requests``, ``error_requests``,
+    ``error_rate`` (4 decimals, halves away from zero) and exact p50, p95
+    and p99 latency, all from one pass of the exact-percentile plan.
+    """
+    rows = staging.select(
+        normalized_upstream().alias("upstream"),
+        day_bucket("requested_at").alias("day"),
+        "duration_ms",
+        "status_code",
+    )
+    health = exact_percentiles(
+        rows,
+        ["upstream", "day"],
+        "duration_ms",
+        LATENCY_PROBS,
+        LATENCY_NAMES,
+        sums={"error_requests": F.count_if(is_error("status_code"))},
+    )
+    return health.select(
+        "upstream",
+        "day",
+        "total_requests",
+        "error_requests",
+        rounded_ratio("error_requests", "total_requests", 4).alias("error_rate"),
+        *LATENCY_NAMES,
+    )
+
+
 def upstream_name_variants(staging: DataFrame) -> DataFrame:
     """Raw upstream spellings that collapse to one name after trim and lower-case.
 
@@ -144,7 +181,7 @@ def upstream_name_variants(staging: DataFrame) -> DataFrame:
         staging.where(F.col("upstream").isNotNull())
         .groupBy("upstream")
         .agg(F.count(F.lit(1)).alias("n_records"))
-        .withColumn("normalized", F.lower(F.regexp_replace("upstream", r"^\s+|\s+$", "")))
+        .withColumn("normalized", normalized_upstream())
     )
     variants = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
     return (
@@ -255,3 +292,11 @@ SELECT upstream, normalized, n_records FROM (
         FROM stg WHERE upstream IS NOT NULL GROUP BY 1))
 WHERE spellings >= 2
 """)
+
+UPSTREAM_HEALTH_BY_DAY_SQL = with_staging(f"""
+SELECT upstream, day, n AS total_requests, e AS error_requests,
+       {rounded_sql('e', 'n', 4)} AS error_rate, p50_duration_ms, p95_duration_ms, p99_duration_ms
+FROM (SELECT lower(regexp_replace(upstream, '^\\s+|\\s+$', '', 'g')) AS upstream, {_DAY} AS day,
+             count(*)::BIGINT AS n, {_ERR} AS e, {_pct_sql()}
+      FROM stg GROUP BY 1, 2)
+""")

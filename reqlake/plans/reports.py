@@ -145,6 +145,10 @@ def slow_requests_by_day(spark, tables_dir):
     return breakdowns.slow_requests_by_day(staging(spark, tables_dir))
 
 
+def upstream_health_by_day(spark, tables_dir):
+    return breakdowns.upstream_health_by_day(staging(spark, tables_dir))
+
+
 def upstream_name_variants(spark, tables_dir):
     return breakdowns.upstream_name_variants(staging(spark, tables_dir))
 

@@ -46,6 +46,7 @@ CASES = {
     "busiest_hours": (reports.busiest_hours, breakdowns.BUSIEST_HOURS_SQL),
     "slow_requests_by_day": (reports.slow_requests_by_day, breakdowns.SLOW_REQUESTS_SQL),
     "upstream_name_variants": (reports.upstream_name_variants, breakdowns.UPSTREAM_VARIANTS_SQL),
+    "upstream_health_by_day": (reports.upstream_health_by_day, breakdowns.UPSTREAM_HEALTH_BY_DAY_SQL),
     "check_suite": (reports.check_suite, quality.CHECK_SUITE_SQL),
     "check_not_null": (reports.check_not_null, quality.CHECK_NOT_NULL_SQL),
     "check_non_negative": (reports.check_non_negative, quality.CHECK_NON_NEGATIVE_SQL),
