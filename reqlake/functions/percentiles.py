@@ -24,6 +24,41 @@ _N = "__pct_n"
 _TOTAL = "__pct_total"
 
 
+_SPLIT = 134217729.0  # 2**27 + 1, Veltkamp's splitting constant for doubles
+
+
+def _split(x: Column) -> tuple[Column, Column]:
+    c = F.lit(_SPLIT) * x
+    hi = c - (c - x)
+    return hi, x - hi
+
+
+def fused_multiply_add(x: Column, y: Column, z: Column) -> Column:
+    """``x * y + z`` with a single rounding, from plain double arithmetic.
+
+    ``x * y`` is split into its rounded product and exact error (Dekker), the
+    rounded product is added to ``z`` with its exact error (Knuth), and the
+    two errors are folded back in last.
+    """
+    p = x * y
+    x_hi, x_lo = _split(x)
+    y_hi, y_lo = _split(y)
+    e = ((x_hi * y_hi - p) + x_hi * y_lo + x_lo * y_hi) + x_lo * y_lo
+    s = p + z
+    back = s - p
+    t = (p - (s - back)) + (z - back)
+    return s + (t + e)
+
+
+def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
+    """``lo * (1 - frac) + hi * frac`` with one rounding of the final sum.
+
+    This is the exact interpolation rounded the way common SQL engines
+    evaluate it, so results agree with them to the last bit.
+    """
+    return fused_multiply_add(lo, F.lit(1.0) - frac, hi * frac)
+
+
 def percentile_names(value: str, probs: Sequence[float]) -> list[str]:
     return [f"p{round(p * 100):02d}_{value}" for p in probs]
 
@@ -91,5 +126,5 @@ def exact_percentiles(
         frac = rank(p) - F.floor(rank(p))
         lo = F.col(f"__lo{i}").cast("double")
         hi = F.col(f"__hi{i}").cast("double")
-        out.append(F.when(F.col(_N) > 0, lo + (hi - lo) * frac).alias(name))
+        out.append(F.when(F.col(_N) > 0, interpolate(lo, hi, frac)).alias(name))
     return grouped.select(*out)

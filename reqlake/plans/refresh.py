@@ -48,6 +48,22 @@ def store_marts(built: dict[str, DataFrame], marts_root: str) -> None:
         df.write.mode("overwrite").parquet(mart_path(marts_root, name))
 
 
+def mart_order(name: str) -> list:
+    """Sort order of a stored mart when it is read back."""
+    return {
+        "mart_traffic_by_hour": [F.asc_nulls_last("hour")],
+        "mart_latency_percentiles": [F.asc_nulls_last("day")],
+        "mart_error_rate": [F.asc_nulls_last("day")],
+        "mart_traffic_by_upstream": [F.desc("total_requests"), F.asc_nulls_last("upstream")],
+    }[name]
+
+
+def store_mart(spark: SparkSession, name: str, mart: DataFrame, marts_root: str) -> DataFrame:
+    """Store one mart, replacing its previous copy, and return the stored rows in mart order."""
+    store_marts({name: mart}, marts_root)
+    return spark.read.parquet(mart_path(marts_root, name)).orderBy(*mart_order(name))
+
+
 def read_stored_marts(spark: SparkSession, marts_root: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(mart_path(marts_root, name)) for name in MART_NAMES}
 

@@ -49,7 +49,10 @@ def source_span(source: DataFrame) -> tuple[dt.datetime, dt.datetime]:
 
 
 def stg_requests(spark, tables_dir):
-    return staging(spark, tables_dir)
+    """Staging over the archive, also registered as the temporary view ``stg_requests``."""
+    view = staging(spark, tables_dir)
+    view.createOrReplaceTempView("stg_requests")
+    return view
 
 
 def mart_traffic_by_hour(spark, tables_dir):

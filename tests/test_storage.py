@@ -173,3 +173,16 @@ def test_replay_resumes_to_the_same_archive(spark, tmp_path):
     resumed = refresh.replay_load_runs(spark, runs, src, part_root, part_log).collect()
     assert resumed == full
     assert ids(spark, part_root) == ids(spark, full_root)
+
+
+def test_stored_mart_replaces_its_old_copy(spark, tmp_path):
+    from reqlake.operators import marts
+    from reqlake.operators.staging import stg_requests
+
+    marts_root = str(tmp_path / "marts")
+    full = stg_requests(frame(spark, SMALL_CLEAN))
+    first = refresh.store_mart(spark, "mart_error_rate", marts.mart_error_rate(full), marts_root).collect()
+    assert len(first) == 3
+    part = stg_requests(frame(spark, SMALL_CLEAN[:5]))
+    second = refresh.store_mart(spark, "mart_error_rate", marts.mart_error_rate(part), marts_root).collect()
+    assert [tuple(r) for r in second] == [(ts("2026-07-29 00:00:00"), 5, 1, 0.2)]
