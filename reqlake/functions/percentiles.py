@@ -27,36 +27,48 @@ _TOTAL = "__pct_total"
 _SPLIT = 134217729.0  # 2**27 + 1, Veltkamp's splitting constant for doubles
 
 
-def _split(x: Column) -> tuple[Column, Column]:
-    c = F.lit(_SPLIT) * x
-    hi = c - (c - x)
-    return hi, x - hi
+def interpolate_columns(df: DataFrame, specs: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Add ``out = lo * (1 - frac) + hi * frac`` for each ``(lo, hi, frac, out)``.
 
-
-def fused_multiply_add(x: Column, y: Column, z: Column) -> Column:
-    """``x * y + z`` with a single rounding, from plain double arithmetic.
-
-    ``x * y`` is split into its rounded product and exact error (Dekker), the
-    rounded product is added to ``z`` with its exact error (Knuth), and the
-    two errors are folded back in last.
-    """
-    p = x * y
-    x_hi, x_lo = _split(x)
-    y_hi, y_lo = _split(y)
-    e = ((x_hi * y_hi - p) + x_hi * y_lo + x_lo * y_hi) + x_lo * y_lo
-    s = p + z
-    back = s - p
-    t = (p - (s - back)) + (z - back)
-    return s + (t + e)
-
-
-def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
-    """``lo * (1 - frac) + hi * frac`` with one rounding of the final sum.
-
-    This is the exact interpolation rounded the way common SQL engines
-    evaluate it, so results agree with them to the last bit.
+    The sum is rounded once, as a fused multiply-add: the exact product is
+    split off with Dekker's method and the sum with Knuth's, so the result
+    is the one common SQL engines give for continuous percentiles, to the
+    last bit. Each of the six steps is one projection of SQL expressions.
     """
-    return fused_multiply_add(lo, F.lit(1.0) - frac, hi * frac)
+    steps: list[list[str]] = [[] for _ in range(6)]
+    temps: list[str] = []
+    for lo, hi, frac, out in specs:
+        v = {n: f"`__{out}_{n}`" for n in ("x", "y", "z", "p", "cx", "cy", "xh", "yh", "s", "xl", "yl", "b", "e", "t")}
+        temps += [name.strip("`") for name in v.values()]
+        steps[0] += [
+            f"CAST(`{lo}` AS DOUBLE) AS {v['x']}",
+            f"1.0D - `{frac}` AS {v['y']}",
+            f"CAST(`{hi}` AS DOUBLE) * `{frac}` AS {v['z']}",
+        ]
+        steps[1] += [
+            f"{v['x']} * {v['y']} AS {v['p']}",
+            f"{_SPLIT}D * {v['x']} AS {v['cx']}",
+            f"{_SPLIT}D * {v['y']} AS {v['cy']}",
+        ]
+        steps[2] += [
+            f"{v['cx']} - ({v['cx']} - {v['x']}) AS {v['xh']}",
+            f"{v['cy']} - ({v['cy']} - {v['y']}) AS {v['yh']}",
+            f"{v['p']} + {v['z']} AS {v['s']}",
+        ]
+        steps[3] += [
+            f"{v['x']} - {v['xh']} AS {v['xl']}",
+            f"{v['y']} - {v['yh']} AS {v['yl']}",
+            f"{v['s']} - {v['p']} AS {v['b']}",
+        ]
+        steps[4] += [
+            f"(({v['xh']} * {v['yh']} - {v['p']}) + {v['xh']} * {v['yl']} + {v['xl']} * {v['yh']})"
+            f" + {v['xl']} * {v['yl']} AS {v['e']}",
+            f"({v['p']} - ({v['s']} - {v['b']})) + ({v['z']} - {v['b']}) AS {v['t']}",
+        ]
+        steps[5] += [f"{v['s']} + ({v['t']} + {v['e']}) AS `{out}`"]
+    for step in steps:
+        df = df.selectExpr("*", *step)
+    return df.drop(*temps)
 
 
 def percentile_names(value: str, probs: Sequence[float]) -> list[str]:
@@ -104,27 +116,40 @@ def exact_percentiles(
         F.sum(F.when(present, F.col(_CNT)).otherwise(F.lit(0))).over(part).alias(_N),
     )
 
-    def covers(position: Column) -> Column:
-        # the value row that holds zero-based sorted position ``position``
-        return present & (F.col(_CUM) - F.col(_CNT) <= position) & (position < F.col(_CUM))
-
-    def rank(p: float) -> Column:
-        return (F.col(_N) - F.lit(1)).cast("double") * F.lit(float(p))
+    # zero-based rank p*(n-1) of each percentile and its two neighbouring positions
+    v = f"`{value}`"
+    positions = []
+    for i, p in enumerate(probs):
+        positions += [
+            f"CAST({_N} - 1 AS DOUBLE) * {float(p)!r}D AS __r{i}",
+            f"FLOOR(CAST({_N} - 1 AS DOUBLE) * {float(p)!r}D) AS __f{i}",
+            f"CEIL(CAST({_N} - 1 AS DOUBLE) * {float(p)!r}D) AS __c{i}",
+        ]
+    positioned = ranked.selectExpr("*", *positions)
+
+    def pick(position: str) -> str:
+        # the value of the row that holds zero-based sorted position ``position``
+        return (
+            f"max(CASE WHEN {v} IS NOT NULL AND {_CUM} - {_CNT} <= {position} "
+            f"AND {position} < {_CUM} THEN {v} END)"
+        )
 
     aggs: list[Column] = [F.max(_N).alias(_N), F.sum(_CNT).alias(_TOTAL)]
     aggs += [F.sum(name).alias(name) for name in sums]
-    for i, p in enumerate(probs):
-        aggs.append(F.max(F.when(covers(F.floor(rank(p))), F.col(value))).alias(f"__lo{i}"))
-        aggs.append(F.max(F.when(covers(F.ceil(rank(p))), F.col(value))).alias(f"__hi{i}"))
-    grouped = ranked.groupBy(*keys).agg(*aggs)
+    for i in range(len(probs)):
+        aggs.append(F.expr(pick(f"__f{i}")).alias(f"__lo{i}"))
+        aggs.append(F.expr(pick(f"__c{i}")).alias(f"__hi{i}"))
+        aggs.append(F.expr(f"max(__r{i} - __f{i})").alias(f"__frac{i}"))
+    grouped = positioned.groupBy(*keys).agg(*aggs)
+
+    grouped = interpolate_columns(
+        grouped, [(f"__lo{i}", f"__hi{i}", f"__frac{i}", f"__v{i}") for i in range(len(names))]
+    )
 
     out: list[Column] = [F.col(k) for k in keys]
     if count_name:
         out.append(F.col(_TOTAL).alias(count_name))
     out += [F.col(name) for name in sums]
-    for i, (p, name) in enumerate(zip(probs, names)):
-        frac = rank(p) - F.floor(rank(p))
-        lo = F.col(f"__lo{i}").cast("double")
-        hi = F.col(f"__hi{i}").cast("double")
-        out.append(F.when(F.col(_N) > 0, interpolate(lo, hi, frac)).alias(name))
+    for i, name in enumerate(names):
+        out.append(F.expr(f"CASE WHEN {_N} > 0 THEN __v{i} END").alias(name))
     return grouped.select(*out)

@@ -85,3 +85,14 @@ def test_latest_requests_matches_sql(spark, dataset):
     # rows still tied on (created_at, id) may be picked in any order
     keys = ["created_at", "id", "total_rows"]
     assert_same_rows(result, expected, keys)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["mart_latency_percentiles", "hourly_latency_percentiles", "latency_percentiles_by_upstream_day"],
+)
+def test_percentiles_are_bit_identical_to_sql(spark, name):
+    job, sql = CASES[name]
+    folder = tables_dir("sf0.01")
+    result = job(spark, folder)
+    assert_same_rows(result.collect(), duck_for(folder).sql(sql).df(), result.columns, tol=0.0)

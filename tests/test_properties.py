@@ -130,3 +130,24 @@ def test_marts_agree_and_ignore_partitioning(spark, data, parts):
     by_day = sum(r["error_requests"] for r in rates)
     by_upstream = built["mart_traffic_by_upstream"].agg(F.sum("error_requests")).first()[0] or 0
     assert by_day == by_upstream
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(-10**7, 10**7),
+            st.integers(-10**7, 10**7),
+            st.floats(0.0, 1.0, exclude_max=True, allow_nan=False),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_interpolation_rounds_once_like_a_fused_multiply_add(spark, triples):
+    from reqlake.functions.percentiles import interpolate_columns
+
+    df = spark.createDataFrame(triples, "lo long, hi long, frac double")
+    got = [r["v"] for r in interpolate_columns(df, [("lo", "hi", "frac", "v")]).collect()]
+    for (lo, hi, frac), g in zip(triples, got):
+        assert g == math.fma(float(lo), 1.0 - frac, float(hi) * frac)
