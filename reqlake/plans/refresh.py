@@ -43,10 +43,20 @@ def mart_path(marts_root: str, name: str) -> str:
 
 
 def store_marts(built: dict[str, DataFrame], marts_root: str) -> None:
-    """Write each mart, replacing its previous copy entirely."""
-    for name, df in built.items():
+    """Write each mart, replacing its previous copy entirely.
+
+    The marts are independent jobs over different columns of staging; they
+    are submitted together so the scheduler overlaps their stages.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("overwrite").parquet(mart_path(marts_root, name))
 
+    with ThreadPoolExecutor(max_workers=max(1, len(built))) as pool:
+        list(pool.map(write, built.items()))
+
 
 def mart_order(name: str) -> list:
     """Sort order of a stored mart when it is read back."""
