@@ -144,14 +144,25 @@ def replace_days(
 
 
 def listed_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """Every day that has a partition folder with a file, empty files included."""
+    """Every day that has a partition folder holding a data file, empty files included.
+
+    Only the ``year=/month=/day=`` folders are globbed and checked, so the
+    driver handles one entry per day, not one per file.
+    """
     if not path_exists(spark, root):
         return []
-    files = spark.read.schema(RAW_SCHEMA).parquet(root).inputFiles()
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/year=*/month=*/day=*")
+    fs = pattern.getFileSystem(conf)
     found = set()
-    for f in files:
-        m = _KEY_RE.search(f)
-        if m:
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath()
+        m = _KEY_RE.search(folder.toString())
+        if not m or not status.isDirectory():
+            continue
+        files = fs.listStatus(folder)
+        if any(f.isFile() and f.getPath().getName().endswith(".parquet") for f in files):
             found.add(dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))))
     return sorted(found)
 

@@ -21,6 +21,15 @@ def interval_rows(source: DataFrame, start, end, columns=RAW_COLUMNS) -> DataFra
     return source.where(interval_filter("created_at", start, end)).select(*columns)
 
 
+def time_order() -> list:
+    """Time order with tie-breakers.
+
+    Order among equal times is free; the extra keys let the range partitioner
+    split a run of rows sharing one timestamp across several tasks.
+    """
+    return [F.asc_nulls_last("created_at"), F.asc_nulls_last("id"), F.asc_nulls_last("path")]
+
+
 def interval_extract(source: DataFrame, start, end) -> tuple[DataFrame, Observation]:
     """The ten raw columns of an interval in time order, and its matched-row count.
 
@@ -28,7 +37,7 @@ def interval_extract(source: DataFrame, start, end) -> tuple[DataFrame, Observat
     returned DataFrame is first executed (``observation.get["matched_rows"]``).
     """
     observation = Observation("interval_extract")
-    ordered = interval_rows(source, start, end).orderBy(F.asc_nulls_last("created_at"))
+    ordered = interval_rows(source, start, end).orderBy(*time_order())
     # observed above the sort: the sort's sampling pass must not count rows
     return ordered.observe(observation, F.count(F.lit(1)).alias("matched_rows")), observation
 
@@ -41,9 +50,7 @@ def interval_preview(source: DataFrame, start, end) -> DataFrame:
     """
     rows = interval_rows(source, start, end, PREVIEW_COLUMNS)
     matched = rows.agg(F.count(F.lit(1))).scalar()
-    return rows.select(*PREVIEW_COLUMNS, matched.alias("matched_rows")).orderBy(
-        F.asc_nulls_last("created_at")
-    )
+    return rows.select(*PREVIEW_COLUMNS, matched.alias("matched_rows")).orderBy(*time_order())
 
 
 def latest_requests(source: DataFrame, n: int = 5) -> DataFrame:
