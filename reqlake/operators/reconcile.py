@@ -42,17 +42,24 @@ def copy_counts(source: DataFrame, archive: DataFrame) -> DataFrame:
 def replicate(df: DataFrame, copies: str) -> DataFrame:
     """One output row per copy: each row is repeated ``copies`` times.
 
-    Copies are generated in bounded batches (two nested generators), so a
-    row repeated billions of times never builds one giant array.
+    Rows needing at most one batch of copies are expanded where they are.
+    A row needing more is first cut into batches of ``_COPY_CHUNK`` copies,
+    the batches are spread over all tasks, and only then expanded, so a row
+    repeated billions of times neither builds one giant array nor makes one
+    task emit every copy.
     """
     n = F.col(copies)
-    chunked = df.where(n > 0).withColumn(
+    few = df.where((n > 0) & (n <= _COPY_CHUNK)).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), n))
+    )
+    many = df.where(n > _COPY_CHUNK).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / _COPY_CHUNK)))
     )
     size = F.least(F.lit(_COPY_CHUNK).cast("long"), n - F.col("_chunk") * _COPY_CHUNK)
-    return chunked.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
-        "_chunk", "_copy"
+    spread = many.repartition("_chunk", *[c for c in df.columns if c != copies]).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))
     )
+    return few.drop("_copy").unionByName(spread.drop("_chunk", "_copy"))
 
 
 def archive_reconciliation(source: DataFrame, archive: DataFrame) -> DataFrame:

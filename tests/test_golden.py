@@ -118,3 +118,11 @@ def test_row_check_failures_labels(spark):
     assert labels[(1, "GET")] == ["request_id:unique"]
     assert labels[(11, None)] == ["http_method:not_null", "requested_at:not_null"]
     assert len(got) == 6
+
+
+def test_replicate_emits_every_copy(spark):
+    from reqlake.operators import reconcile
+
+    rows = spark.createDataFrame([("a", 0), ("b", 1), ("c", 3), ("d", 25_003)], "k string, n long")
+    got = reconcile.replicate(rows, "n").groupBy("k").count().collect()
+    assert {r["k"]: r["count"] for r in got} == {"b": 1, "c": 3, "d": 25_003}
