@@ -124,3 +124,79 @@ def latency_anomaly_detection(
         F.round("latency_score", 2).alias("latency_score"),
         "anomaly",
     )
+
+
+# Sliding windows for error bursts: length, slide, minimum traffic, and how far
+# above the upstream's usual rate (z-score and absolute points) a window must be.
+BURST_WINDOW = "30 minutes"
+BURST_SLIDE = "5 minutes"
+BURST_MIN_REQUESTS = 10
+BURST_SCORE = 5.0
+BURST_RATE_MARGIN = 0.25
+
+
+def upstream_error_bursts(
+    staging: DataFrame,
+    window: str = BURST_WINDOW,
+    slide: str = BURST_SLIDE,
+    min_requests: int = BURST_MIN_REQUESTS,
+) -> DataFrame:
+    """Intervals in which a backend's errors burst far above its usual rate.
+
+    Rows are counted in sliding windows per normalized upstream (each row
+    lands in ``window / slide`` windows; counts combine map-side). A window
+    is hot when it has at least ``min_requests`` requests, its error count
+    scores above ``BURST_SCORE`` against the upstream's error rate over the
+    whole history (binomial z-score) and its error rate exceeds that rate by
+    ``BURST_RATE_MARGIN``. Overlapping or adjacent hot windows of one
+    upstream merge into one burst.
+
+    Columns: ``upstream``, ``burst_start``, ``burst_end``, ``windows`` (hot
+    windows merged), ``peak_error_rate``, ``peak_requests`` (requests in the
+    worst window), ``usual_error_rate``.
+    """
+    from pyspark.sql import Window
+
+    rows = staging.where(F.col("requested_at").isNotNull() & F.col("upstream").isNotNull()).select(
+        normalized_upstream().alias("upstream"), "requested_at", "status_code"
+    )
+    windows = rows.groupBy("upstream", F.window("requested_at", window, slide).alias("w")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(is_error("status_code")).alias("errors")
+    )
+    usual = rows.groupBy("upstream").agg(
+        safe_ratio(F.count_if(is_error("status_code")), F.count(F.lit(1))).alias("usual_error_rate")
+    )
+    windows = windows.withColumns({"start": F.col("w.start"), "end": F.col("w.end")})
+    scored = join_bounded(windows, usual, "upstream").withColumns(
+        {
+            "error_rate": safe_ratio("errors", "requests"),
+            "score": _z("errors", "requests", "usual_error_rate"),
+        }
+    )
+    hot = scored.where(
+        (F.col("requests") >= min_requests)
+        & (F.col("score") > BURST_SCORE)
+        & (F.col("error_rate") > F.col("usual_error_rate") + BURST_RATE_MARGIN)
+    )
+    # gaps and islands over one upstream's hot windows (a small set)
+    ordered = Window.partitionBy("upstream").orderBy("start")
+    running_end = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    islands = hot.withColumn(
+        "_new", F.when(running_end.isNull() | (F.col("start") > running_end), 1).otherwise(0)
+    ).withColumn("_burst", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    worst = F.max_by(F.struct("error_rate", "requests"), F.struct("error_rate", "requests"))
+    return islands.groupBy("upstream", "_burst").agg(
+        F.min("start").alias("burst_start"),
+        F.max("end").alias("burst_end"),
+        F.count(F.lit(1)).alias("windows"),
+        worst.alias("_worst"),
+        F.max("usual_error_rate").alias("usual_error_rate"),
+    ).select(
+        "upstream",
+        "burst_start",
+        "burst_end",
+        "windows",
+        F.round("_worst.error_rate", 4).alias("peak_error_rate"),
+        F.col("_worst.requests").alias("peak_requests"),
+        F.round("usual_error_rate", 4).alias("usual_error_rate"),
+    )

@@ -300,3 +300,9 @@ def latency_anomaly_detection(spark, tables_dir):
     from reqlake.operators.anomaly import latency_anomaly_detection as detect
 
     return detect(staging(spark, tables_dir))
+
+
+def upstream_error_bursts(spark, tables_dir):
+    from reqlake.operators.anomaly import upstream_error_bursts as bursts
+
+    return bursts(staging(spark, tables_dir))

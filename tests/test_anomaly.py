@@ -35,3 +35,74 @@ def test_the_incident_is_flagged_and_little_else(spark):
     }
     assert {dt.datetime(2026, 8, 11, h) for h in range(9, 15)} <= incident
     assert len(flags) <= 10
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def brute_force_bursts(rows, window_min=30, slide_min=5, min_requests=10, score=5.0, margin=0.25):
+    """Sliding-window bursts computed directly from the row list."""
+    import math
+    from collections import defaultdict
+
+    by_up = defaultdict(list)
+    for up, t, status in rows:
+        by_up[up.strip().lower()].append((t, status is not None and status >= 400))
+    out = []
+    for up, items in by_up.items():
+        rate = sum(e for _, e in items) / len(items)
+        counts = defaultdict(lambda: [0, 0])
+        for t, err in items:
+            minute = int((t - EPOCH).total_seconds() // 60)
+            first = (minute - window_min + slide_min) // slide_min * slide_min
+            for start in range(first, minute + 1, slide_min):
+                if start <= minute < start + window_min:
+                    counts[start][0] += 1
+                    counts[start][1] += err
+        hot = []
+        for start, (n, e) in sorted(counts.items()):
+            z = (e - n * rate) / math.sqrt(max(n * rate * (1 - rate), 1.0))
+            if n >= min_requests and z > score and e / n > rate + margin:
+                hot.append((start, start + window_min))
+        merged = []
+        for s, e in hot:
+            if merged and s <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], e)
+            else:
+                merged.append([s, e])
+        out += [(up, EPOCH + dt.timedelta(minutes=s), EPOCH + dt.timedelta(minutes=e)) for s, e in merged]
+    return sorted(out)
+
+
+def test_error_bursts_match_brute_force(spark):
+    import random
+
+    from reqlake.operators.anomaly import upstream_error_bursts
+    from reqlake.operators.staging import stg_requests
+    from tests.fixtures import frame
+
+    # made-up traffic: steady 2% errors, with one 20-minute burst of failures
+    rng = random.Random(7)
+    base = dt.datetime(2026, 8, 11)
+    raw, short = [], []
+    for i in range(1500):
+        t = base + dt.timedelta(seconds=rng.randrange(86400))
+        status = 500 if rng.random() < 0.02 else 200
+        up = rng.choice(["api-1:80", "API-1:80 ", "api-2:80"])
+        raw.append((i, "GET", "/", status, 10, 1, up, "10.0.0.1", "x", t))
+    for j in range(40):
+        t = base + dt.timedelta(hours=9, seconds=rng.randrange(1200))
+        raw.append((5000 + j, "GET", "/", 503 if j % 4 else 200, 10, 1, "api-1:80", "10.0.0.2", "x", t))
+    short = [(r[6], r[9], r[3]) for r in raw]
+    got = sorted(
+        (r["upstream"], r["burst_start"], r["burst_end"])
+        for r in upstream_error_bursts(stg_requests(frame(spark, raw))).collect()
+    )
+    assert got == brute_force_bursts(short)
+    assert any(up == "api-1:80" for up, _, _ in got)
+
+
+def test_error_bursts_find_the_incident(spark):
+    got = reports.upstream_error_bursts(spark, tables_dir("sf0.1")).collect()
+    assert got and all(r["upstream"] == "orders-api-1:9000" for r in got)
+    assert all(dt.datetime(2026, 8, 11, 9) <= r["burst_start"] < r["burst_end"] <= dt.datetime(2026, 8, 11, 16) for r in got)
