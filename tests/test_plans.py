@@ -47,11 +47,22 @@ def test_date_bounds_prune_archive_folders(spark, tmp_path):
 
 
 def test_no_python_udfs_in_any_report(spark):
+    import inspect
+
     folder = tables_dir("sf0.001")
-    for name in ["mart_latency_percentiles", "top_paths_by_day", "row_check_failures",
-                 "late_rows", "approx_top_paths", "check_suite", "slow_requests_by_day"]:
-        plan = plan_of(getattr(reports, name)(spark, folder))
-        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    jobs = [
+        f
+        for name, f in inspect.getmembers(reports, inspect.isfunction)
+        if f.__module__ == reports.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
+        and name not in ("staging", "rules")
+    ]
+    assert len(jobs) > 40
+    for job in jobs:
+        plan = plan_of(job(spark, folder))
+        for python_node in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
+            assert python_node not in plan, job.__name__
 
 
 def test_top_k_limits_rows_before_the_shuffle(spark):
