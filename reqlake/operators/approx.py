@@ -39,10 +39,12 @@ def _approx_latency(staging: DataFrame, key) -> DataFrame:
 
 
 def approx_latency_percentiles_by_day(staging: DataFrame) -> DataFrame:
+    """Exact requests and sketch p50/p95/p99 latency per UTC day (rank error <= 0.01%)."""
     return _approx_latency(staging, day_bucket("requested_at").alias("day"))
 
 
 def approx_latency_percentiles_by_upstream(staging: DataFrame) -> DataFrame:
+    """Exact requests and sketch p50/p95/p99 latency per exact upstream text."""
     return _approx_latency(staging, F.col("upstream"))
 
 
@@ -53,6 +55,7 @@ def approx_distinct(column: str) -> F.Column:
 
 
 def approx_distinct_clients_by_day(staging: DataFrame) -> DataFrame:
+    """Exact requests and estimated distinct client addresses per UTC day."""
     return staging.groupBy(day_bucket("requested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         approx_distinct("client_ip").alias("distinct_clients"),
@@ -60,6 +63,7 @@ def approx_distinct_clients_by_day(staging: DataFrame) -> DataFrame:
 
 
 def approx_distinct_paths_by_upstream(staging: DataFrame) -> DataFrame:
+    """Exact requests and estimated distinct request paths per exact upstream text."""
     return staging.groupBy("upstream").agg(
         F.count(F.lit(1)).alias("requests"),
         approx_distinct("request_path").alias("distinct_paths"),
@@ -67,6 +71,7 @@ def approx_distinct_paths_by_upstream(staging: DataFrame) -> DataFrame:
 
 
 def approx_unique_request_ids(staging: DataFrame) -> DataFrame:
+    """Total rows, rows without an id, and the estimated number of distinct ids."""
     return staging.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("request_id").isNull()).alias("null_ids"),

@@ -27,23 +27,27 @@ def traffic_by_method(staging: DataFrame) -> DataFrame:
 
 
 def status_code_by_day(staging: DataFrame) -> DataFrame:
+    """Requests per (UTC day, status code); NULL day and NULL status are groups."""
     return staging.groupBy(day_bucket("requested_at").alias("day"), "status_code").agg(
         F.count(F.lit(1)).alias("requests")
     )
 
 
 def user_agent_by_day(staging: DataFrame) -> DataFrame:
+    """Requests per (UTC day, exact User-Agent text); empty and NULL agents differ."""
     return staging.groupBy(day_bucket("requested_at").alias("day"), "user_agent").agg(
         F.count(F.lit(1)).alias("requests")
     )
 
 
 def latency_percentiles_by_upstream_day(staging: DataFrame) -> DataFrame:
+    """Requests and exact p50/p95/p99 latency per (UTC day, exact upstream text)."""
     rows = staging.select(day_bucket("requested_at").alias("day"), "upstream", "duration_ms")
     return exact_percentiles(rows, ["day", "upstream"], "duration_ms", LATENCY_PROBS, LATENCY_NAMES)
 
 
 def hourly_latency_percentiles(staging: DataFrame) -> DataFrame:
+    """Requests and exact p50/p95/p99 latency per UTC hour."""
     rows = staging.select(hour_bucket("requested_at").alias("hour"), "duration_ms")
     return exact_percentiles(rows, ["hour"], "duration_ms", LATENCY_PROBS, LATENCY_NAMES)
 
@@ -62,14 +66,17 @@ def latency_percentiles_by_path(staging: DataFrame) -> DataFrame:
 
 
 def error_rate_by_upstream_day(staging: DataFrame) -> DataFrame:
+    """Requests, errors and 4-decimal error rate per (UTC day, exact upstream text)."""
     return error_counts(staging, [day_bucket("requested_at").alias("day"), "upstream"])
 
 
 def error_rate_by_hour(staging: DataFrame) -> DataFrame:
+    """Requests, errors and 4-decimal error rate per UTC hour."""
     return error_counts(staging, [hour_bucket("requested_at").alias("hour")])
 
 
 def response_bytes_by_upstream_hour(staging: DataFrame) -> DataFrame:
+    """Requests and summed response bytes per (UTC hour, exact upstream text)."""
     return staging.groupBy(hour_bucket("requested_at").alias("hour"), "upstream").agg(
         F.count(F.lit(1)).alias("total_requests"),
         F.sum("response_size").alias("total_response_bytes"),

@@ -15,6 +15,7 @@ from reqlake.functions.joins import BROADCAST_MAX_ROWS
 
 
 def is_midnight(ts: str) -> Column:
+    """True when a time is exactly a UTC midnight."""
     return F.col(ts) == F.col(ts).cast("date").cast("timestamp_ntz")
 
 
@@ -32,6 +33,7 @@ def validity(start: str = "interval_start", end: str = "interval_end") -> tuple[
 
 
 def load_run_validation(load_runs: DataFrame) -> DataFrame:
+    """Per run: valid, the whole UTC days it covers, and the reason (ok, empty, reversed, not_whole_days)."""
     valid, reason = validity()
     days = F.when(valid, F.datediff(utc_date("interval_end"), utc_date("interval_start"))).otherwise(0)
     return load_runs.select(

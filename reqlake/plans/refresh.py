@@ -39,6 +39,7 @@ class ChecksFailed(RuntimeError):
 
 
 def mart_path(marts_root: str, name: str) -> str:
+    """Where a stored mart lives under ``marts_root``."""
     return f"{marts_root.rstrip('/')}/{name}"
 
 
@@ -75,6 +76,7 @@ def store_mart(spark: SparkSession, name: str, mart: DataFrame, marts_root: str)
 
 
 def read_stored_marts(spark: SparkSession, marts_root: str) -> dict[str, DataFrame]:
+    """The four stored marts, read back in full."""
     return {name: spark.read.parquet(mart_path(marts_root, name)) for name in MART_NAMES}
 
 
@@ -142,6 +144,7 @@ def gated_publish(
 
 
 def next_day(day: dt.date) -> dt.date:
+    """The following UTC day."""
     return day + dt.timedelta(days=1)
 
 

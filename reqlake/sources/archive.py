@@ -37,6 +37,7 @@ class IntervalError(ValueError):
 
 
 def day_folder(root: str, day: dt.date) -> str:
+    """The partition folder of one UTC day under ``root``."""
     return f"{root.rstrip('/')}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
 

@@ -44,10 +44,12 @@ def read_archive(
 
 
 def read_check_rules(spark: SparkSession, path: str) -> DataFrame:
+    """The declared checks: rule id, model, column, check name, accepted values."""
     return spark.read.schema(CHECK_RULES_SCHEMA).parquet(path)
 
 
 def read_load_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The load queue: run id, type, interval bounds, queue time and note."""
     return spark.read.schema(LOAD_RUNS_SCHEMA).parquet(path)
 
 
