@@ -126,3 +126,19 @@ def test_replicate_emits_every_copy(spark):
     rows = spark.createDataFrame([("a", 0), ("b", 1), ("c", 3), ("d", 25_003)], "k string, n long")
     got = reconcile.replicate(rows, "n").groupBy("k").count().collect()
     assert {r["k"]: r["count"] for r in got} == {"b": 1, "c": 3, "d": 25_003}
+
+
+def test_buckets_do_not_depend_on_the_session_time_zone(spark):
+    # 02:30 on 2024-03-10 does not exist on New York wall clocks
+    rows = SMALL_CLEAN + [(30, "GET", "/a", 500, 1, 1, "api-1", "10.0.0.1", "x", ts("2024-03-10 02:30:00"))]
+    staging = stg_requests(frame(spark, rows))
+    before = sorted(map(tuple, marts.mart_traffic_by_hour(staging).collect()), key=repr)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hourly = marts.mart_traffic_by_hour(staging).collect()
+        daily = marts.mart_error_rate(staging).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(tuple, hourly), key=repr) == before
+    assert (ts("2024-03-10 02:00:00"), 1, 1) in [tuple(r) for r in hourly]
+    assert ts("2024-03-10 00:00:00") in [r["day"] for r in daily]
