@@ -67,7 +67,17 @@ def keyed_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _writer(keyed: DataFrame):
+def _writer(keyed: DataFrame, many_days: bool = True):
+    """Writer of keyed rows, one folder per day, rows clustered by time.
+
+    When the rows span several days they are first rebalanced by day:
+    adaptive execution hashes each day to its own writers, splits a big day
+    into advisory-size pieces and merges small ones, so a load from an
+    unordered source writes a few well-sized files per day instead of one
+    small file per task and day. A single day is written as read.
+    """
+    if many_days:
+        keyed = keyed.hint("rebalance", *PARTITION_COLUMNS)
     return (
         keyed.sortWithinPartitions(*PARTITION_COLUMNS, "created_at")
         .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -78,9 +88,9 @@ def _writer(keyed: DataFrame):
 def write_partitioned(rows: DataFrame, root: str, mode: str = "errorifexists") -> Observation:
     """Store rows unchanged under their UTC date; rows with a NULL time are skipped.
 
-    Each task sorts its own rows by day and time and writes one file per day
-    it holds, so there is no shuffle and rows of a day are clustered by time
-    for row-group pruning on ``created_at``.
+    Rows are rebalanced by day (see ``_writer``), then each writer sorts its
+    rows by time, so rows of a day are clustered for row-group pruning on
+    ``created_at``.
     """
     observation = Observation("write_partitioned")
     keyed = keyed_rows(rows).observe(observation, F.count(F.lit(1)).alias("rows_written"))
@@ -132,7 +142,7 @@ def replace_days(
         F.collect_set(day_key).alias("days_written"),
     )
     (
-        _writer(keyed)
+        _writer(keyed, many_days=len(days) > 1)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .parquet(root)
