@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reqlake.functions.expressions import partition_date
@@ -36,6 +36,32 @@ class ChecksFailed(RuntimeError):
 
 
 # --- marts ---------------------------------------------------------------------
+#
+# Stored layout under ``marts_root``: the hourly and daily marts are folders
+# partitioned by ``mart_day`` (the UTC date of their bucket), so one day can be
+# replaced without touching the rest; ``upstream_daily`` holds additive
+# per-(upstream, day) sums, from which the all-history upstream mart (a small
+# table) is rolled up. A full rebuild replaces everything; a refresh of some
+# days recomputes those days from their archive partitions only.
+
+DAY_KEY = "mart_day"
+UPSTREAM_DAILY = "upstream_daily"
+_BY_DAY = {
+    "mart_traffic_by_hour": "hour",
+    "mart_latency_percentiles": "day",
+    "mart_error_rate": "day",
+    UPSTREAM_DAILY: "day",
+}
+_STORED_SCHEMAS = {
+    "mart_traffic_by_hour": "hour timestamp_ntz, total_requests bigint, total_response_bytes bigint",
+    "mart_latency_percentiles": "day timestamp_ntz, total_requests bigint, p50_duration_ms double, "
+    "p95_duration_ms double, p99_duration_ms double",
+    "mart_error_rate": "day timestamp_ntz, total_requests bigint, error_requests bigint, error_rate double",
+    "mart_traffic_by_upstream": "upstream string, total_requests bigint, avg_duration_ms double, "
+    "error_requests bigint",
+    UPSTREAM_DAILY: "upstream string, day timestamp_ntz, total_requests bigint, duration_sum bigint, "
+    "duration_n bigint, error_requests bigint",
+}
 
 
 def mart_path(marts_root: str, name: str) -> str:
@@ -43,20 +69,122 @@ def mart_path(marts_root: str, name: str) -> str:
     return f"{marts_root.rstrip('/')}/{name}"
 
 
-def store_marts(built: dict[str, DataFrame], marts_root: str) -> None:
-    """Write each mart, replacing its previous copy entirely.
+def upstream_daily(staging: DataFrame) -> DataFrame:
+    """Additive per-(upstream, UTC day) sums that the upstream mart rolls up."""
+    from reqlake.functions.expressions import day_bucket, is_error
 
-    The marts are independent jobs over different columns of staging; they
-    are submitted together so the scheduler overlaps their stages.
-    """
+    return staging.groupBy("upstream", day_bucket("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("total_requests"),
+        F.sum("duration_ms").alias("duration_sum"),
+        F.count("duration_ms").alias("duration_n"),
+        F.count_if(is_error("status_code")).alias("error_requests"),
+    )
+
+
+def upstream_rollup(daily: DataFrame) -> DataFrame:
+    """The all-history upstream mart from per-day sums (exact: every part is additive)."""
+    from reqlake.functions.expressions import rounded_ratio
+
+    return (
+        daily.groupBy("upstream")
+        .agg(
+            F.sum("total_requests").alias("total_requests"),
+            F.sum("duration_sum").alias("_s"),
+            F.sum("duration_n").alias("_n"),
+            F.sum("error_requests").alias("error_requests"),
+        )
+        .select(
+            "upstream",
+            "total_requests",
+            rounded_ratio("_s", "_n", 2).alias("avg_duration_ms"),
+            "error_requests",
+        )
+    )
+
+
+def _write_by_day(spark: SparkSession, name: str, df: DataFrame, marts_root: str, days=None) -> None:
+    """Store a day-keyed mart: all of it, or only ``days`` (empty days cleared)."""
+    keyed = df.withColumn(DAY_KEY, F.col(_BY_DAY[name]).cast("date"))
+    writer = keyed.write.partitionBy(DAY_KEY)
+    path = mart_path(marts_root, name)
+    if days is None:
+        # replace every day, whatever the session's default overwrite mode
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+        return
+    observation = Observation(f"refresh_{name}")
+    keyed = keyed.observe(observation, F.collect_set(F.col(DAY_KEY).cast("string")).alias("days"))
+    keyed.write.partitionBy(DAY_KEY).option("partitionOverwriteMode", "dynamic").mode(
+        "overwrite"
+    ).parquet(path)
+    written = {dt.date.fromisoformat(d) for d in (observation.get.get("days") or [])}
+    for day in days:
+        if day not in written:
+            spark.createDataFrame([], _STORED_SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
+                f"{path}/{DAY_KEY}={day.isoformat()}"
+            )
+
+
+def _write_flat(name: str, df: DataFrame, marts_root: str) -> None:
+    df.write.mode("overwrite").parquet(mart_path(marts_root, name))
+
+
+def _read_stored(spark: SparkSession, marts_root: str, name: str) -> DataFrame:
+    schema = _STORED_SCHEMAS[name] + (f", {DAY_KEY} date" if name in _BY_DAY else "")
+    df = spark.read.schema(schema).parquet(mart_path(marts_root, name))
+    return df.drop(DAY_KEY) if name in _BY_DAY else df
+
+
+def _parallel(tasks) -> None:
+    """Run independent Spark jobs together so the scheduler overlaps their stages."""
     from concurrent.futures import ThreadPoolExecutor
 
-    def write(item: tuple[str, DataFrame]) -> None:
-        name, df = item
-        df.write.mode("overwrite").parquet(mart_path(marts_root, name))
+    tasks = list(tasks)
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
+def store_marts(spark: SparkSession, staging: DataFrame, marts_root: str) -> None:
+    """Build every mart from ``staging`` and store it, replacing all earlier copies."""
+    built = marts.build_marts(staging)
+    _parallel(
+        [
+            lambda: _write_by_day(spark, "mart_traffic_by_hour", built["mart_traffic_by_hour"], marts_root),
+            lambda: _write_by_day(spark, "mart_latency_percentiles", built["mart_latency_percentiles"], marts_root),
+            lambda: _write_by_day(spark, "mart_error_rate", built["mart_error_rate"], marts_root),
+            lambda: _write_by_day(spark, UPSTREAM_DAILY, upstream_daily(staging), marts_root),
+        ]
+    )
+    _write_flat("mart_traffic_by_upstream", upstream_rollup(_read_stored(spark, marts_root, UPSTREAM_DAILY)), marts_root)
+
+
+def refresh_marts_for_days(spark: SparkSession, archive_root: str, marts_root: str, days) -> None:
+    """Recompute the stored marts for ``days`` only, from those archive partitions.
+
+    The hourly and daily marts and the per-day upstream sums are replaced
+    day by day (a day left without rows is cleared); the upstream mart is
+    rolled up again from the per-day sums. The stored marts then equal a
+    full rebuild over the whole archive, at the cost of reading the
+    refreshed days only.
+    """
+    days = sorted(set(days))
+    staging = stg_requests(read_archive(spark, archive_root, days[0], days[-1] + dt.timedelta(days=1)))
+    staging = staging.where(F.col("requested_at").cast("date").isin(days))
+    _parallel(
+        [
+            lambda: _write_by_day(spark, "mart_traffic_by_hour", marts.mart_traffic_by_hour(staging), marts_root, days),
+            lambda: _write_by_day(spark, "mart_latency_percentiles", marts.mart_latency_percentiles(staging), marts_root, days),
+            lambda: _write_by_day(spark, "mart_error_rate", marts.mart_error_rate(staging), marts_root, days),
+            lambda: _write_by_day(spark, UPSTREAM_DAILY, upstream_daily(staging), marts_root, days),
+        ]
+    )
+    _write_flat("mart_traffic_by_upstream", upstream_rollup(_read_stored(spark, marts_root, UPSTREAM_DAILY)), marts_root)
+
+
+def stored_marts_exist(spark: SparkSession, marts_root: str) -> bool:
+    from reqlake.sources.archive import path_exists
 
-    with ThreadPoolExecutor(max_workers=max(1, len(built))) as pool:
-        list(pool.map(write, built.items()))
+    return all(path_exists(spark, mart_path(marts_root, n)) for n in [*MART_NAMES, UPSTREAM_DAILY])
 
 
 def mart_order(name: str) -> list:
@@ -71,13 +199,16 @@ def mart_order(name: str) -> list:
 
 def store_mart(spark: SparkSession, name: str, mart: DataFrame, marts_root: str) -> DataFrame:
     """Store one mart, replacing its previous copy, and return the stored rows in mart order."""
-    store_marts({name: mart}, marts_root)
-    return spark.read.parquet(mart_path(marts_root, name)).orderBy(*mart_order(name))
+    if name in _BY_DAY:
+        _write_by_day(spark, name, mart, marts_root)
+    else:
+        _write_flat(name, mart, marts_root)
+    return _read_stored(spark, marts_root, name).orderBy(*mart_order(name))
 
 
 def read_stored_marts(spark: SparkSession, marts_root: str) -> dict[str, DataFrame]:
     """The four stored marts, read back in full."""
-    return {name: spark.read.parquet(mart_path(marts_root, name)) for name in MART_NAMES}
+    return {name: _read_stored(spark, marts_root, name) for name in MART_NAMES}
 
 
 def stored_mart_counts(spark: SparkSession, marts_root: str) -> DataFrame:
@@ -94,8 +225,7 @@ def stored_mart_counts(spark: SparkSession, marts_root: str) -> DataFrame:
 
 def rebuild_from_raw(spark: SparkSession, archive_root: str, marts_root: str) -> DataFrame:
     """Rebuild staging and the four marts from the archive alone and store them."""
-    staging = stg_requests(read_archive(spark, archive_root))
-    store_marts(marts.build_marts(staging), marts_root)
+    store_marts(spark, stg_requests(read_archive(spark, archive_root)), marts_root)
     return stored_mart_counts(spark, marts_root)
 
 
@@ -203,7 +333,10 @@ def daily_refresh(
     nothing.
     """
     archive.replace_days(spark, source, archive_root, day, next_day(day))
-    rebuild_from_raw(spark, archive_root, marts_root)
+    if stored_marts_exist(spark, marts_root):
+        refresh_marts_for_days(spark, archive_root, marts_root, [day])
+    else:
+        rebuild_from_raw(spark, archive_root, marts_root)
     report = evaluate_checks(spark, archive_root, marts_root, rules)
     rows = [(r["model"], r["column_name"], r["check_name"], r["failures"], r["passed"]) for r in report]
     failed = failed_rules(rules, report)

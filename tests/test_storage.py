@@ -186,3 +186,46 @@ def test_stored_mart_replaces_its_old_copy(spark, tmp_path):
     part = stg_requests(frame(spark, SMALL_CLEAN[:5]))
     second = refresh.store_mart(spark, "mart_error_rate", marts.mart_error_rate(part), marts_root).collect()
     assert [tuple(r) for r in second] == [(ts("2026-07-29 00:00:00"), 5, 1, 0.2)]
+
+
+def _stored_rows(spark, marts_root):
+    return {
+        name: sorted(map(tuple, df.collect()), key=repr)
+        for name, df in refresh.read_stored_marts(spark, marts_root).items()
+    }
+
+
+def test_day_refresh_equals_a_full_rebuild(spark, tmp_path):
+    root = str(tmp_path / "raw")
+    src = frame(spark, SMALL_CLEAN)
+    archive.replace_days(spark, src, root, D29, A02)
+    inc = str(tmp_path / "inc")
+    refresh.rebuild_from_raw(spark, root, inc)
+    # made-up changes to two days: one loses all rows, one gains a slow error
+    changed = [r for r in SMALL_CLEAN if r[9].date() != D30] + [
+        (40, "GET", "/z", 503, 900, 7, "api-9", "10.0.0.9", "x", ts("2026-08-01 09:30:00"))
+    ]
+    for day in (D30, A01):
+        archive.replace_days(spark, frame(spark, changed), root, day, day + dt.timedelta(days=1))
+    refresh.refresh_marts_for_days(spark, root, inc, [D30, A01])
+    full = str(tmp_path / "full")
+    refresh.rebuild_from_raw(spark, root, full)
+    assert _stored_rows(spark, inc) == _stored_rows(spark, full)
+    assert refresh.stored_mart_counts(spark, inc).collect() == refresh.stored_mart_counts(spark, full).collect()
+
+
+def test_day_refresh_on_a_real_archive(spark, tmp_path):
+    from reqlake.sources.tables import TableFolder
+    from tests.conftest import tables_dir
+
+    tables = TableFolder(spark, tables_dir("sf0.01"))
+    root = str(tmp_path / "raw")
+    archive.write_archive_copy(tables.raw_requests(), root)
+    inc = str(tmp_path / "inc")
+    refresh.rebuild_from_raw(spark, root, inc)
+    for day in (dt.date(2026, 7, 25), dt.date(2026, 8, 15)):
+        archive.replace_days(spark, tables.requests(), root, day, day + dt.timedelta(days=1))
+    refresh.refresh_marts_for_days(spark, root, inc, [dt.date(2026, 7, 25), dt.date(2026, 8, 15)])
+    full = str(tmp_path / "full")
+    refresh.rebuild_from_raw(spark, root, full)
+    assert _stored_rows(spark, inc) == _stored_rows(spark, full)
