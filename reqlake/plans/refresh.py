@@ -116,7 +116,8 @@ def _write_by_day(spark: SparkSession, name: str, df: DataFrame, marts_root: str
     keyed.write.partitionBy(DAY_KEY).option("partitionOverwriteMode", "dynamic").mode(
         "overwrite"
     ).parquet(path)
-    written = {dt.date.fromisoformat(d) for d in (observation.get.get("days") or [])}
+    metrics = archive.observed_or_empty(observation, keyed)
+    written = {dt.date.fromisoformat(d) for d in (metrics.get("days") or [])}
     for day in days:
         if day not in written:
             spark.createDataFrame([], _STORED_SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(

@@ -147,11 +147,27 @@ def replace_days(
         .mode("overwrite")
         .parquet(root)
     )
-    written = {dt.date.fromisoformat(d) for d in (observation.get.get("days_written") or [])}
+    metrics = observed_or_empty(observation, keyed)
+    written = {dt.date.fromisoformat(d) for d in (metrics.get("days_written") or [])}
     for day in days:
         if day not in written:
             write_empty_day(spark, root, day)
-    return LoadResult(days, frozenset(written), int(observation.get.get("rows_written") or 0))
+    return LoadResult(days, frozenset(written), int(metrics.get("rows_written") or 0))
+
+
+def observed_or_empty(observation: Observation, rows: DataFrame) -> dict:
+    """The observed metrics of a finished write, or ``{}`` when its input was empty.
+
+    Adaptive execution can drop a plan whose input turns out empty, taking
+    the metrics with it; only then (checked with a one-row probe) does an
+    empty result stand for "no rows written".
+    """
+    try:
+        return dict(observation.get)
+    except Exception:
+        if rows.limit(1).count() == 0:
+            return {}
+        raise
 
 
 def listed_days(spark: SparkSession, root: str) -> list[dt.date]:

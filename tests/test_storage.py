@@ -229,3 +229,20 @@ def test_day_refresh_on_a_real_archive(spark, tmp_path):
     full = str(tmp_path / "full")
     refresh.rebuild_from_raw(spark, root, full)
     assert _stored_rows(spark, inc) == _stored_rows(spark, full)
+
+
+def test_backfill_of_days_without_any_rows(spark, tmp_path):
+    root = str(tmp_path / "raw")
+    report = refresh.backfill_range(spark, frame(spark, SMALL_CLEAN), dt.date(2026, 9, 1), dt.date(2026, 9, 4), root).collect()
+    assert [(r["rows_loaded"], r["rows_before"]) for r in report] == [(0, 0)] * 3
+    assert archive.listed_days(spark, root) == [dt.date(2026, 9, d) for d in (1, 2, 3)]
+
+
+def test_empty_archive_gives_empty_marts_that_export(spark, tmp_path):
+    root, marts_root = str(tmp_path / "raw"), str(tmp_path / "marts")
+    archive.replace_days(spark, frame(spark, SMALL_CLEAN), root, D31, A01)
+    counts = dict(refresh.rebuild_from_raw(spark, root, marts_root).collect())
+    assert set(counts.values()) == {0}
+    refresh.refresh_marts_for_days(spark, root, marts_root, [D31])
+    exported = dict(refresh.export_marts(spark, marts_root, ParquetServingStore(str(tmp_path / "s"))).collect())
+    assert set(exported.values()) == {0} and len(exported) == 4
