@@ -28,6 +28,7 @@ from reqlake.functions.expressions import hour_bucket, is_error, safe_ratio
 from reqlake.functions.joins import join_bounded
 from reqlake.functions.percentiles import exact_percentiles
 from reqlake.operators.breakdowns import normalized_upstream
+from reqlake.operators.staging import with_staging
 
 # z-score above which an hour's error or slow-request count is anomalous.
 SCORE_THRESHOLD = 5.0
@@ -200,3 +201,32 @@ def upstream_error_bursts(
         F.col("_worst.requests").alias("peak_requests"),
         F.round("usual_error_rate", 4).alias("usual_error_rate"),
     )
+
+
+# Reference SQL (DuckDB) for the burst report with its default parameters,
+# over the ``stg`` view.
+ERROR_BURSTS_SQL = with_staging("""
+SELECT upstream, min(ws) AS burst_start, max(we) AS burst_end, count(*)::BIGINT AS windows,
+       round(arg_max(error_rate, (error_rate, n)), 4) AS peak_error_rate,
+       arg_max(n, (error_rate, n)) AS peak_requests, round(max(rate), 4) AS usual_error_rate
+FROM (SELECT *, sum(CASE WHEN prev_end IS NULL OR ws > prev_end THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY upstream ORDER BY ws ROWS UNBOUNDED PRECEDING) AS burst
+      FROM (SELECT *, max(we) OVER (PARTITION BY upstream ORDER BY ws
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+            FROM hot))
+GROUP BY upstream, burst
+""",
+    r="""SELECT lower(regexp_replace(upstream, '^\\s+|\\s+$', '', 'g')) AS upstream, requested_at AS t,
+                coalesce(status_code >= 400, false) AS err
+         FROM stg WHERE requested_at IS NOT NULL AND upstream IS NOT NULL""",
+    usual="SELECT upstream, (count(*) FILTER (WHERE err))::DOUBLE / count(*) AS rate FROM r GROUP BY upstream",
+    w="""SELECT upstream, ws, ws + INTERVAL 30 MINUTE AS we, count(*)::BIGINT AS n,
+                (count(*) FILTER (WHERE err))::BIGINT AS e
+         FROM (SELECT upstream, err, unnest(generate_series(
+                   time_bucket(INTERVAL 5 MINUTE, t) - INTERVAL 25 MINUTE,
+                   time_bucket(INTERVAL 5 MINUTE, t), INTERVAL 5 MINUTE)) AS ws FROM r)
+         GROUP BY upstream, ws""",
+    hot="""SELECT w.*, u.rate, e::DOUBLE / n AS error_rate FROM w JOIN usual u USING (upstream)
+           WHERE n >= 10 AND e::DOUBLE / n > u.rate + 0.25
+             AND (e - n * u.rate) / sqrt(greatest(n * u.rate * (1 - u.rate), 1.0)) > 5.0""",
+)

@@ -106,3 +106,15 @@ def test_error_bursts_find_the_incident(spark):
     got = reports.upstream_error_bursts(spark, tables_dir("sf0.1")).collect()
     assert got and all(r["upstream"] == "orders-api-1:9000" for r in got)
     assert all(dt.datetime(2026, 8, 11, 9) <= r["burst_start"] < r["burst_end"] <= dt.datetime(2026, 8, 11, 16) for r in got)
+
+
+def test_error_bursts_match_sql(spark):
+    from reqlake.operators.anomaly import ERROR_BURSTS_SQL
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck_for
+
+    folder = tables_dir("sf0.1")
+    got = reports.upstream_error_bursts(spark, folder)
+    expected = duck_for(folder).sql(ERROR_BURSTS_SQL).df()
+    assert len(expected) > 0
+    assert_same_rows(got.collect(), expected, got.columns, tol=0.0)
