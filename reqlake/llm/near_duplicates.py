@@ -67,10 +67,11 @@ def set_keys(documents: DataFrame, width: int) -> DataFrame:
 
 
 def incidence(documents: DataFrame, width: int, parts: int) -> DataFrame:
-    """The matrix by shingle: ``part``, ``set_key``, ``n`` and the set's shingles that belong to the part.
+    """The matrix by shingle, packed: ``part``, and lists of its entries' ``set_key``, ``n`` and ``shingle``.
 
     A part is a range of shingle hashes, so common shingles do not gather documents in
-    one part. Each task sends a set once, however many copies it reads.
+    one part. Each task sends a set once, however many copies it reads, and one
+    row to each part for a few megabytes of text.
     """
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,22 +85,23 @@ def incidence(documents: DataFrame, width: int, parts: int) -> DataFrame:
             sizes = np.array([len(s) for s in new.values()])
             flat = np.concatenate(list(new.values()))
             part = ((flat >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-            row = np.repeat(np.arange(len(new)), sizes)
-            starts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
-            of = row[starts]
+            order = np.argsort(part, kind="stable")
+            counts = np.bincount(part)
+            used = np.flatnonzero(counts)
+            ends = pa.array(np.concatenate(([0], np.cumsum(counts[used]))).astype(np.int32))
+            entries = (
+                np.repeat(np.fromiter(new, np.int64, len(new)), sizes),
+                np.repeat(sizes, sizes),
+                flat.view(np.int64),
+            )
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(part[starts]),
-                    pa.array(np.fromiter(new, np.int64, len(new))[of]),
-                    pa.array(sizes[of].astype(np.int32)),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.append(starts, len(flat)).astype(np.int32)), pa.array(flat.view(np.int64))
-                    ),
-                ],
-                names=["part", "set_key", "n", "shingles"],
+                [pa.array(used.astype(np.int32)), *(pa.ListArray.from_arrays(ends, pa.array(e[order])) for e in entries)],
+                names=["part", "set_key", "n", "shingle"],
             )
 
-    return documents.select("text").mapInArrow(spread, "part int, set_key long, n int, shingles array<long>")
+    return documents.select("text").mapInArrow(
+        spread, "part int, set_key array<long>, n array<long>, shingle array<long>"
+    )
 
 
 def shared_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +179,7 @@ def set_links(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     shared = (
         incidence(documents, width, parts)
         .repartitionById(parts, F.col("part"))
-        .select("set_key", "n", F.explode("shingles").alias("shingle"))
+        .select(F.inline(F.arrays_zip("set_key", "n", "shingle")))
         .sortWithinPartitions("shingle", "set_key")
         .mapInArrow(shared_shingles, "set_key long, n long, shingle long, df long")
     )
