@@ -19,7 +19,7 @@ import regex
 
 from reqlake.llm.words import split_words
 
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 # How the vocabulary file splits normalised text into pieces.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Below this character, normalising a printable text only puts it in lower case.
@@ -45,11 +45,14 @@ class WordEncoder:
         self.byte_names = {
             i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(33, ord(PLAIN_END)) if chr(i).isprintable()
         }
+        self.pieces: dict[str, list[int]] = {}
         self.forget()
 
     def forget(self) -> None:
+        """Start over with no known words. Their pieces, which are fewer, stay longer."""
         self.known: dict[str, int] = {}
-        self.pieces: dict[str, list[int]] = {}
+        if len(self.pieces) > KEPT_WORDS:
+            self.pieces = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.used = 0
 
