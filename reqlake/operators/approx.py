@@ -8,6 +8,8 @@ distinct counts and a frequent-items sketch for heavy hitters.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,8 @@ PERCENTILE_ACCURACY = 10_000
 # HyperLogLog sketch size (log2 of buckets): relative standard error about
 # 0.4% at 16, so estimates stay well inside 2% of the exact count.
 DISTINCT_LG_K = 16
-# Frequent-items sketch: tracked items (error <= 3.5/tracked of all rows) and
-# the number of top items read back from it.
+# Frequent-items sketch: tracked items (error <= 3.5/tracked of all rows).
 HEAVY_TRACKED = 10_000
-HEAVY_TOP = 400
 
 
 def _approx_latency(staging: DataFrame, key) -> DataFrame:
@@ -85,10 +85,14 @@ def approx_top_paths(staging: DataFrame, min_share: float = 0.0075) -> DataFrame
     One pass: the row count and a frequent-items sketch of the non-NULL paths
     are computed together. With 10,000 tracked items the count error is at
     most 0.035% of the rows, so a 0.75% cut reports every path above 1% and
-    none below 0.5%.
+    none below 0.5%. A share below the sketch's error cannot be told apart and is refused.
     """
+    if min_share <= 3.5 / HEAVY_TRACKED:
+        raise ValueError(f"min_share must be above {3.5 / HEAVY_TRACKED}")
+    # So many paths can reach the share, with one more for rounding and for the null path.
+    most = math.ceil(1 / (min_share - 3.5 / HEAVY_TRACKED)) + 2
     path = F.when(F.col("request_path").isNotNull(), F.col("request_path"))
-    sketch = F.call_function("approx_top_k", path, F.lit(HEAVY_TOP), F.lit(HEAVY_TRACKED))
+    sketch = F.call_function("approx_top_k", path, F.lit(most), F.lit(HEAVY_TRACKED))
     summary = staging.agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_top"))
     items = summary.select("_n", F.explode("_top").alias("_item"))
     return items.select(

@@ -9,6 +9,7 @@ the stored copies, so the rows checked are the rows exported.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,6 +65,11 @@ _STORED_SCHEMAS = {
 }
 
 
+# Beside the marts: which archive files they were computed from, one row per day.
+ARCHIVE_RECORD = "archive_record"
+RECORD_SCHEMA = "day date, files string"
+
+
 def mart_path(marts_root: str, name: str) -> str:
     """Where a stored mart lives under ``marts_root``."""
     return f"{marts_root.rstrip('/')}/{name}"
@@ -169,8 +175,7 @@ def refresh_marts_for_days(spark: SparkSession, archive_root: str, marts_root: s
     refreshed days only.
     """
     days = sorted(set(days))
-    staging = stg_requests(read_archive(spark, archive_root, days[0], days[-1] + dt.timedelta(days=1)))
-    staging = staging.where(F.col("requested_at").cast("date").isin(days))
+    staging = stg_requests(read_archive(spark, archive_root).where(partition_date().isin(days)))
     _parallel(
         [
             lambda: _write_by_day(spark, "mart_traffic_by_hour", marts.mart_traffic_by_hour(staging), marts_root, days),
@@ -182,6 +187,39 @@ def refresh_marts_for_days(spark: SparkSession, archive_root: str, marts_root: s
     _write_flat("mart_traffic_by_upstream", upstream_rollup(_read_stored(spark, marts_root, UPSTREAM_DAILY)), marts_root)
 
 
+def refresh_marts(spark: SparkSession, archive_root: str, marts_root: str) -> None:
+    """Bring the stored marts up to date with the archive, whoever changed it.
+
+    Each refresh keeps a digest of every archive day's files beside the marts. Days
+    whose digest differs now, by any load since, are recomputed; without that
+    record, or a stored mart, everything is rebuilt. The record is taken before the archive
+    is read, so a load that runs meanwhile is picked up by the next refresh.
+    """
+    files = archive.day_files(spark, archive_root)
+    record = mart_path(marts_root, ARCHIVE_RECORD)
+    if archive.path_exists(spark, record) and stored_marts_exist(spark, marts_root):
+        known = {r["day"]: r["files"] for r in spark.read.schema(RECORD_SCHEMA).parquet(record).collect()}
+        changed = [day for day in files.keys() | known.keys() if files.get(day) != known.get(day)]
+        if changed:
+            refresh_marts_for_days(spark, archive_root, marts_root, changed)
+    else:
+        store_marts(spark, stg_requests(read_archive(spark, archive_root)), marts_root)
+    rows = spark.createDataFrame(list(files.items()), RECORD_SCHEMA)
+    rows.coalesce(1).write.mode("overwrite").parquet(record)
+
+
+def stored_mart_totals(spark: SparkSession, marts_root: str) -> DataFrame:
+    """``mart``, ``row_count`` and ``total_requests`` of the four stored marts."""
+    total = F.coalesce(F.sum("total_requests"), F.lit(0)).cast("long")
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count"), total.alias("total_requests")).select(
+            F.lit(name).alias("mart"), "row_count", "total_requests"
+        )
+        for name, df in read_stored_marts(spark, marts_root).items()
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
 def stored_marts_exist(spark: SparkSession, marts_root: str) -> bool:
     from reqlake.sources.archive import path_exists
 
@@ -334,10 +372,7 @@ def daily_refresh(
     nothing.
     """
     archive.replace_days(spark, source, archive_root, day, next_day(day))
-    if stored_marts_exist(spark, marts_root):
-        refresh_marts_for_days(spark, archive_root, marts_root, [day])
-    else:
-        rebuild_from_raw(spark, archive_root, marts_root)
+    refresh_marts(spark, archive_root, marts_root)
     report = evaluate_checks(spark, archive_root, marts_root, rules)
     rows = [(r["model"], r["column_name"], r["check_name"], r["failures"], r["passed"]) for r in report]
     failed = failed_rules(rules, report)
@@ -411,6 +446,23 @@ def replay_load_runs(
     )
 
 
+def incremental_mart_refresh(
+    spark: SparkSession,
+    load_runs: DataFrame,
+    source: DataFrame,
+    archive_root: str,
+    marts_root: str,
+    run_log: str,
+) -> DataFrame:
+    """Apply the load queue, then recompute the stored marts for the days that it changed.
+
+    The stored marts then equal a full rebuild. Returns their sizes and request totals.
+    """
+    replay_load_runs(spark, load_runs, source, archive_root, run_log)
+    refresh_marts(spark, archive_root, marts_root)
+    return stored_mart_totals(spark, marts_root)
+
+
 def archive_days(spark: SparkSession, archive_root: str) -> list[dt.date]:
     """Days that hold rows in the archive (a list bounded by the history's length)."""
     rows = read_archive(spark, archive_root).select(partition_date().alias("d")).distinct().collect()

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqlake.operators import approx, breakdowns, marts, quality, reconcile
+from reqlake.operators import approx, breakdowns, marts, quality, reconcile, sessions
 from reqlake.operators import load_queue as queue
 from reqlake.operators.staging import dedup_requests as _dedup
 from reqlake.operators.staging import stg_requests as _staging
@@ -230,6 +230,10 @@ def checks_by_day(spark, tables_dir):
     return quality.checks_by_day(staging(spark, tables_dir), _staging_rules(spark, tables_dir))
 
 
+def client_path_sessions(spark, tables_dir):
+    return sessions.client_path_sessions(staging(spark, tables_dir))
+
+
 # --- source reads ------------------------------------------------------------
 
 

@@ -7,6 +7,7 @@ session has none (a local test session) is a private folder created for it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -49,12 +50,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a private one only if none is set."""
+    """The session's checkpoint folder. A local session without one gets a private folder.
+
+    On a cluster, executors could not see each other's files in such a folder, so
+    there ``spark.checkpoint.dir`` must be set.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reqlake-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -15,6 +15,7 @@ the source read succeeded, so a failed read never erases a day.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -170,28 +171,35 @@ def observed_or_empty(observation: Observation, rows: DataFrame) -> dict:
         raise
 
 
-def listed_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """Every day that has a partition folder holding a data file, empty files included.
+def day_files(spark: SparkSession, root: str) -> dict[dt.date, str]:
+    """A digest of the data file names of every day that has a partition folder with one, empty files included.
 
-    Only the ``year=/month=/day=`` folders are globbed and checked, so the
-    driver handles one entry per day, not one per file.
+    Every write names its files anew, so a day's names change exactly when it is
+    loaded again. Only the ``year=/month=/day=`` folders are globbed and listed; the
+    driver keeps one entry per day.
     """
     if not path_exists(spark, root):
-        return []
+        return {}
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/year=*/month=*/day=*")
     fs = pattern.getFileSystem(conf)
-    found = set()
+    found = {}
     for status in fs.globStatus(pattern) or []:
         folder = status.getPath()
         m = _KEY_RE.search(folder.toString())
         if not m or not status.isDirectory():
             continue
-        files = fs.listStatus(folder)
-        if any(f.isFile() and f.getPath().getName().endswith(".parquet") for f in files):
-            found.add(dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))))
-    return sorted(found)
+        names = sorted(f.getPath().getName() for f in fs.listStatus(folder) if f.isFile())
+        names = [name for name in names if name.endswith(".parquet")]
+        if names:
+            found[dt.date(*map(int, m.groups()))] = hashlib.sha256("/".join(names).encode()).hexdigest()
+    return found
+
+
+def listed_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """Every day that has a partition folder holding a data file, empty files included."""
+    return sorted(day_files(spark, root))
 
 
 def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:

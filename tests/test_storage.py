@@ -214,6 +214,29 @@ def test_day_refresh_equals_a_full_rebuild(spark, tmp_path):
     assert refresh.stored_mart_counts(spark, inc).collect() == refresh.stored_mart_counts(spark, full).collect()
 
 
+def test_daily_refresh_includes_days_that_others_changed(spark, tmp_path):
+    root, inc, full = (str(tmp_path / name) for name in ("raw", "inc", "full"))
+    store = ParquetServingStore(str(tmp_path / "serving"))
+    src, rules = frame(spark, SMALL_CLEAN), quality.default_rules()
+    refresh.daily_refresh(spark, src, D29, root, inc, rules, store)
+    refresh.backfill_range(spark, src, D30, A01, root)
+    refresh.daily_refresh(spark, src, A01, root, inc, rules, store)
+    refresh.rebuild_from_raw(spark, root, full)
+    assert _stored_rows(spark, inc) == _stored_rows(spark, full)
+    served = store.read(spark, "mart_error_rate").count()
+    assert served == refresh.read_stored_marts(spark, full)["mart_error_rate"].count()
+
+
+def test_gated_publish_of_clean_rows(spark, tmp_path):
+    root, marts_root = str(tmp_path / "raw"), str(tmp_path / "marts")
+    store = ParquetServingStore(str(tmp_path / "serving"))
+    archive.replace_days(spark, frame(spark, SMALL_CLEAN), root, D29, A02)
+    refresh.rebuild_from_raw(spark, root, marts_root)
+    row = refresh.gated_publish(spark, root, marts_root, quality.default_rules(), store).collect()
+    assert [tuple(r) for r in row] == [(17, 0, True)]
+    assert store.read(spark, "mart_traffic_by_hour").count() > 0
+
+
 def test_day_refresh_on_a_real_archive(spark, tmp_path):
     from reqlake.sources.tables import TableFolder
     from tests.conftest import tables_dir
