@@ -21,7 +21,7 @@ from reqlake.llm.labelled import training_sample
 from reqlake.llm.tables import read, stored
 
 WORD = re.compile(r"[^\W\d_]+|[^\w\s]+")
-FEATURES = 200
+FEATURES = 600
 STEM = 4
 EPOCHS = 300
 STEPS = 40
