@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqlake.functions.expressions import utc_date
-from reqlake.functions.joins import BROADCAST_MAX_ROWS
 
 
 def is_midnight(ts: str) -> Column:
@@ -51,9 +50,7 @@ def load_run_preview(load_runs: DataFrame, source: DataFrame) -> DataFrame:
     Each run is expanded to the UTC dates it touches (a reversed or empty run
     touches none). Source rows are matched to runs by an equi-join on their
     date and then filtered to the exact bounds, so every row is compared only
-    with the runs that touch its date. The expanded runs are broadcast when
-    their row count, computed from the intervals alone, is under the
-    broadcast limit. Nothing is written, not even a checkpoint.
+    with the runs that touch its date. Nothing is written.
     """
     valid, _ = validity()
     run_days = load_runs.where(F.col("interval_end") > F.col("interval_start")).select(
@@ -70,11 +67,8 @@ def load_run_preview(load_runs: DataFrame, source: DataFrame) -> DataFrame:
     rows = source.where(F.col("created_at").isNotNull()).select(
         "created_at", utc_date("created_at").alias("day")
     )
-    span = F.datediff(utc_date("interval_end"), utc_date("interval_start")) + F.lit(1)
-    expanded = load_runs.where(F.col("interval_end") > F.col("interval_start")).agg(F.sum(span)).first()[0]
-    small = F.broadcast(run_days) if (expanded or 0) <= BROADCAST_MAX_ROWS else run_days
     matched = (
-        rows.join(small, "day", "inner")
+        rows.join(run_days, "day")
         .where(
             (F.col("created_at") >= F.col("interval_start"))
             & (F.col("created_at") < F.col("interval_end"))

@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqlake.functions.expressions import day_bucket
-from reqlake.functions.joins import join_bounded
 from reqlake.operators.staging import with_staging
 from reqlake.schema import STAGING_COLUMNS
 
@@ -100,6 +99,13 @@ def row_violation(rule: Rule) -> Column:
     raise ValueError(f"{rule.check_name} is not a row-level check")
 
 
+def _row_failures(rule: Rule) -> Column:
+    """How often a row-level rule fails: rows, or distinct values that are not accepted."""
+    if rule.check_name == "accepted_values":
+        return F.count_distinct(F.when(row_violation(rule), F.col(rule.column_name)))
+    return F.count_if(row_violation(rule))
+
+
 def _report_entry(rule: Rule, failures: Column) -> Column:
     return F.struct(
         F.lit(rule.rule_id).cast("long").alias("rule_id"),
@@ -128,15 +134,12 @@ def rule_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Dat
             raise KeyError(f"no model named {model!r} to check")
         df = models[model]
         mine = [r for r in rules if r.model == model]
-        counted = [r for r in mine if r.check_name in ("not_null", "non_negative")]
+        counted = [r for r in mine if r.check_name in ROW_LEVEL]
         if counted:
-            fused = df.agg(*[F.count_if(row_violation(r)).alias(f"r{r.rule_id}") for r in counted])
+            fused = df.agg(*[_row_failures(r).alias(f"r{r.rule_id}") for r in counted])
             parts.append(_entries(fused, [_report_entry(r, F.col(f"r{r.rule_id}")) for r in counted]))
         for r in mine:
-            if r.check_name == "accepted_values":
-                bad = df.where(row_violation(r)).agg(F.count_distinct(r.column_name).alias("f"))
-                parts.append(_entries(bad, [_report_entry(r, F.col("f"))]))
-            elif r.check_name == "unique":
+            if r.check_name == "unique":
                 parts.append(_entries(unique_failures(df, r.column_name), [_report_entry(r, F.col("f"))]))
     report = parts[0]
     for p in parts[1:]:
@@ -192,7 +195,7 @@ def row_check_failures(staging: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         dups = duplicate_values(staging, r.column_name).select(
             F.col("unique_field").alias(r.column_name), F.lit(True).alias(flag)
         )
-        df = join_bounded(df, dups, r.column_name, "left")
+        df = df.join(dups, r.column_name, "left")
         flags.append(F.when(F.col(flag), F.lit(r.label)))
     failed = F.array_sort(F.array_distinct(F.array_compact(F.array(*flags))))
     return (

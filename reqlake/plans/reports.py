@@ -237,12 +237,16 @@ def client_path_sessions(spark, tables_dir):
 # --- source reads ------------------------------------------------------------
 
 
-def interval_extract(spark, tables_dir, start=None, end=None):
-    """The whole source span unless an interval is given; see ``src.interval_extract``."""
+def interval_extract(spark, tables_dir, start=None, end=None, matched=None):
+    """The whole source span unless an interval is given; see ``src.interval_extract``.
+
+    Pass an ``Observation`` as ``matched`` to read the number of matched rows
+    (``matched_rows``) from it once the result has been computed.
+    """
     source = _source(spark, tables_dir)
     if start is None or end is None:
         start, end = source_span(source)
-    rows, _ = src.interval_extract(source, start, end)
+    rows, _ = src.interval_extract(source, start, end, matched)
     return rows
 
 

@@ -30,13 +30,15 @@ def time_order() -> list:
     return [F.asc_nulls_last("created_at"), F.asc_nulls_last("id"), F.asc_nulls_last("path")]
 
 
-def interval_extract(source: DataFrame, start, end) -> tuple[DataFrame, Observation]:
+def interval_extract(
+    source: DataFrame, start, end, observation: Observation | None = None
+) -> tuple[DataFrame, Observation]:
     """The ten raw columns of an interval in time order, and its matched-row count.
 
     The count is an observed metric of the same scan: it is filled in when the
     returned DataFrame is first executed (``observation.get["matched_rows"]``).
     """
-    observation = Observation("interval_extract")
+    observation = observation or Observation("interval_extract")
     ordered = interval_rows(source, start, end).orderBy(*time_order())
     # observed above the sort: the sort's sampling pass must not count rows
     return ordered.observe(observation, F.count(F.lit(1)).alias("matched_rows")), observation

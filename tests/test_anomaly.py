@@ -40,9 +40,20 @@ def test_the_incident_is_flagged_and_little_else(spark):
 EPOCH = dt.datetime(1970, 1, 1)
 
 
-def brute_force_bursts(rows, window_min=30, slide_min=5, min_requests=10, score=5.0, margin=0.25):
-    """Sliding-window bursts computed directly from the row list."""
+def likelihood_ratio(hits, n, all_hits, all_n):
+    """G statistic of the 2x2 table of hits and misses inside and outside a period."""
     import math
+
+    score = 0.0
+    for rows, inside in ((n, hits), (all_n - n, all_hits - hits)):
+        for seen, total in ((inside, all_hits), (rows - inside, all_n - all_hits)):
+            if seen:
+                score += 2 * seen * math.log(seen * all_n / (rows * total))
+    return score
+
+
+def brute_force_bursts(rows, window_min=30, slide_min=5, score=25.0, margin=0.25):
+    """Sliding-window bursts computed directly from the row list."""
     from collections import defaultdict
 
     by_up = defaultdict(list)
@@ -50,7 +61,8 @@ def brute_force_bursts(rows, window_min=30, slide_min=5, min_requests=10, score=
         by_up[up.strip().lower()].append((t, status is not None and status >= 400))
     out = []
     for up, items in by_up.items():
-        rate = sum(e for _, e in items) / len(items)
+        errors = sum(e for _, e in items)
+        rate = errors / len(items)
         counts = defaultdict(lambda: [0, 0])
         for t, err in items:
             minute = int((t - EPOCH).total_seconds() // 60)
@@ -61,8 +73,7 @@ def brute_force_bursts(rows, window_min=30, slide_min=5, min_requests=10, score=
                     counts[start][1] += err
         hot = []
         for start, (n, e) in sorted(counts.items()):
-            z = (e - n * rate) / math.sqrt(max(n * rate * (1 - rate), 1.0))
-            if n >= min_requests and z > score and e / n > rate + margin:
+            if likelihood_ratio(e, n, errors, len(items)) > score and e / n > rate + margin:
                 hot.append((start, start + window_min))
         merged = []
         for s, e in hot:
@@ -102,6 +113,41 @@ def test_error_bursts_match_brute_force(spark):
     assert any(up == "api-1:80" for up, _, _ in got)
 
 
+def quiet_backend(spark):
+    """Made-up traffic: one request every two hours for 60 days, and on one day they all fail."""
+    from reqlake.operators.staging import stg_requests
+    from tests.fixtures import frame
+
+    start = dt.datetime(2026, 7, 1)
+    times = [start + dt.timedelta(hours=2 * i) for i in range(720)]
+    outage = dt.date(2026, 7, 20)
+    rows = [
+        (i, "GET", "/", 503 if t.date() == outage else 200, 10, 1, "quiet:80", "10.0.0.1", "x", t)
+        for i, t in enumerate(times)
+    ]
+    # a few failures within ten minutes, far fewer than a busy backend has in a normal hour
+    rows += [
+        (900 + i, "GET", "/", 503, 10, 1, "quiet:80", "10.0.0.1", "x", dt.datetime(2026, 8, 2, 5, i)) for i in range(6)
+    ]
+    return stg_requests(frame(spark, rows))
+
+
+def test_outages_of_a_quiet_backend_are_flagged(spark):
+    from reqlake.operators.anomaly import latency_anomaly_detection, upstream_error_bursts
+
+    staging = quiet_backend(spark)
+    flags = {(r["hour"], r["hours"], r["anomaly"]) for r in latency_anomaly_detection(staging).collect()}
+    assert flags == {
+        (dt.datetime(2026, 7, 20), 24, "errors"),
+        (dt.datetime(2026, 8, 2, 5), 1, "errors"),
+        (dt.datetime(2026, 8, 2), 24, "errors"),
+    }
+    bursts = upstream_error_bursts(staging).collect()
+    assert [(r["burst_start"], r["burst_end"]) for r in bursts] == [
+        (dt.datetime(2026, 8, 2, 4, 35), dt.datetime(2026, 8, 2, 5, 30))
+    ]
+
+
 def test_error_bursts_find_the_incident(spark):
     got = reports.upstream_error_bursts(spark, tables_dir("sf0.1")).collect()
     assert got and all(r["upstream"] == "orders-api-1:9000" for r in got)

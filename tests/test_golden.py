@@ -142,3 +142,14 @@ def test_buckets_do_not_depend_on_the_session_time_zone(spark):
     assert sorted(map(tuple, hourly), key=repr) == before
     assert (ts("2024-03-10 02:00:00"), 1, 1) in [tuple(r) for r in hourly]
     assert ts("2024-03-10 00:00:00") in [r["day"] for r in daily]
+
+
+def test_extract_job_reports_the_matched_rows(spark):
+    from pyspark.sql import Observation
+
+    from reqlake.plans import reports
+    from tests.conftest import tables_dir
+
+    matched = Observation()
+    rows = reports.interval_extract(spark, tables_dir("sf0.001"), matched=matched).collect()
+    assert matched.get["matched_rows"] == len(rows) > 0
