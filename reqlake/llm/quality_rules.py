@@ -1,14 +1,14 @@
 """Weak supervision: noisy quality rules vote, and their agreement tells how far to trust each.
 
 Every rule calls a text good or bad, or abstains. Expectation-maximisation
-estimates from the votes of the whole corpus how often each rule is right, with no
-labels. A text is kept if its posterior probability of being good is at least one half,
-so one misfiring rule does not decide alone.
+estimates from the votes of the whole corpus how often each rule casts each vote on good and
+on bad texts, with no labels. Several rules look at each kind of junk, so that every rule has others
+to be checked against. A text is kept if its posterior probability of being good is at
+least one half, so one misfiring rule does not decide alone.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,24 +22,26 @@ from reqlake.llm.words import shingles, split_words, text_slices, word_hashes
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WINDOW = 5
-ITERATIONS = 100
-# A rule that often votes alone has no other to be checked against; it is then taken to
-# be at least this accurate.
-LEAST_ACCURACY = 0.95
+ITERATIONS = 200
+UNSEEN = 0.1  # texts that each vote is taken to have besides those found
 
 # Each rule votes good (1), bad (-1) or abstains (0).
 RULES = {
-    "prose": "CASE WHEN n_small_letters >= 0.93 * word_chars THEN 1 ELSE 0 END",
+    "small_letters": (
+        "CASE WHEN n_small_letters >= 0.93 * word_chars THEN 1 WHEN n_small_letters < 0.9 * word_chars THEN -1 ELSE 0 END"
+    ),
     "symbols": "CASE WHEN n_symbols >= 0.05 * word_chars THEN -1 ELSE 0 END",
+    "word_ends": "CASE WHEN n_odd_ends >= 0.25 * n_words THEN -1 ELSE 0 END",
     "capitals": "CASE WHEN n_capitals >= 0.4 * word_chars THEN -1 ELSE 0 END",
     "shouting": "CASE WHEN n_exclamations >= 0.5 * n_words THEN -1 ELSE 0 END",
     "repeated_phrases": "CASE WHEN n_repeat_words >= 0.2 * n_words THEN -1 ELSE 0 END",
     "repeated_lines": "CASE WHEN n_dup_lines >= 0.5 * n_lines THEN -1 ELSE 0 END",
-    "few_distinct_words": "CASE WHEN n_distinct_words <= 0.75 * sqrt(n_words) THEN -1 ELSE 0 END",
+    "few_distinct_words": "CASE WHEN n_words >= 40 AND n_distinct_words <= 2.5 * sqrt(n_words) THEN -1 ELSE 0 END",
+    "echoes": "CASE WHEN n_echoes >= 0.2 * n_words THEN -1 ELSE 0 END",
 }
 COUNTS = (
     "n_words word_chars n_symbols n_dup_lines n_repeat_words n_small_letters n_capitals n_exclamations n_lines "
-    "n_distinct_words"
+    "n_distinct_words n_odd_ends n_echoes"
 ).split()
 
 
@@ -62,13 +64,22 @@ def repeated_lines(text: bytes) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
+def last_bytes(words: pa.Array) -> np.ndarray:
+    """The last byte of each word."""
+    if not len(words):
+        return np.zeros(0, np.uint8)
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset + 1 : words.offset + len(words) + 1]
+    return np.frombuffer(words.buffers()[2], np.uint8)[ends - 1]
+
+
 def text_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id`` and the counts that rules look at, for every text."""
-    space, symbols = (np.frombuffer(s.encode(), np.uint8) for s in (WHITE_SPACE, SYMBOLS))
+    space, symbols, odd = (np.frombuffer(s.encode(), np.uint8) for s in (WHITE_SPACE, SYMBOLS, SYMBOLS + "!"))
     for rows in text_slices(batches):
         words, offsets = split_words(rows.column("text"))
         hashes = word_hashes(words)
         windows, starts = shingles(hashes, offsets, WINDOW)
+        odd_end = np.isin(last_bytes(words), odd)
         counts = np.zeros((rows.num_rows, len(COUNTS)), np.int64)
         for i, text in enumerate(rows.column("text").to_numpy(zero_copy_only=False)):
             if not text:
@@ -88,26 +99,30 @@ def text_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tally[ord("!")],
                 n_lines,
                 len(np.unique(hashes[a:b])),
+                odd_end[a:b].sum(),
+                (hashes[a:b][1:] == hashes[a:b][:-1]).sum(),
             )
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, counts.T)], names=["doc_id", *COUNTS])
 
 
 def good_probabilities(votes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vote pattern's probability of being good, and each rule's accuracy.
+    """Each vote pattern's probability of being good, and each rule's share of right votes.
 
     ``votes`` has one row per pattern and ``weights`` how many texts have it. Rules
-    are taken to err independently.
+    are taken to vote independently on good texts, and on bad ones. Abstaining counts as a vote,
+    so a rule that is silent on good texts is believed however rare bad texts are.
     """
-    voted = votes != 0
-    accuracy = np.full(votes.shape[1], LEAST_ACCURACY)
-    good_share = 0.5
+    cast = np.stack([votes == vote for vote in (-1, 0, 1)]).astype(np.float64)
+    good = np.where(votes.sum(axis=1) < 0, 0.1, 0.9)
     for _ in range(ITERATIONS):
-        odds = math.log(good_share / (1 - good_share)) + votes @ np.log(accuracy / (1 - accuracy))
-        good = 1 / (1 + np.exp(-odds))
-        right = np.where(votes > 0, good[:, None], 1 - good[:, None]) * voted
-        accuracy = np.clip((weights @ right + 1) / (weights @ voted + 2), LEAST_ACCURACY, 0.999)
-        good_share = (weights @ good + 1) / (weights.sum() + 2)
-    return good, accuracy
+        odds = np.zeros(len(votes))
+        for sign, share in ((1, good), (-1, 1 - good)):
+            texts = weights * share
+            rates = (texts @ cast + UNSEEN) / (texts.sum() + 3 * UNSEEN)
+            odds += sign * (np.log(texts.sum() + 1) + np.einsum("vpr,vr->p", cast, np.log(rates)))
+        good = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+    right = cast[2] * good[:, None] + cast[0] * (1 - good[:, None])
+    return good, (weights @ right + 1) / (weights @ np.abs(votes) + 2)
 
 
 def judge_texts(documents: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@ import collections
 import numpy as np
 import pytest
 
-from reqlake.llm.quality_rules import good_probabilities, judge_texts
+from reqlake.llm.quality_rules import RULES, good_probabilities, judge_texts
+from tests.conftest import tables_dir
 from tests.llm.rows import ODD_TEXTS, documents, made_up_text
 
 
@@ -60,7 +61,23 @@ def test_a_rule_that_others_contradict_loses_weight():
     votes = np.array([[1, 1, 1], [1, 1, -1], [-1, -1, 1], [-1, -1, -1]])
     good, accuracy = good_probabilities(votes, np.array([50.0, 50.0, 20.0, 20.0]))
     assert (good > 0.5).tolist() == [True, True, False, False]
-    assert accuracy[2] == pytest.approx(0.95) and accuracy[:2].min() > 0.97
+    assert accuracy[2] == pytest.approx(0.5, abs=0.01) and accuracy[:2].min() > 0.97
+
+
+@pytest.mark.parametrize("share", [0.01, 0.05, 0.1, 0.2])
+def test_junk_is_found_whatever_its_share(spark, share):
+    folder = tables_dir("sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(labels, "doc_id").orderBy("doc_id").toPandas()
+    good, junk = rows[rows.quality == 1], rows[rows.quality == 0]
+    junk = junk.sample(min(len(junk), round(share / (1 - share) * len(good))), random_state=1)
+    good = good.sample(min(len(good), round((1 - share) / share * len(junk))), random_state=1)
+    judged = judge_texts(documents(spark, [*good.text, *junk.text])).toPandas()
+    believed = judged.good_probability >= 0.5
+    assert believed[judged.doc_id < len(good)].mean() > 0.99
+    assert believed[judged.doc_id >= len(good)].mean() < 0.06
+    one_bad_vote = (judged[list(RULES)] < 0).any(axis=1)
+    assert (one_bad_vote & judged.kept).any()
 
 
 def test_empty_table(spark):
