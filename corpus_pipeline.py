@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reqlake.llm import mixing, near_duplicates, packing, quality_classifier, secrets
 from reqlake.llm.tables import read, stored
 
-MIX = {"clean": 0.999, "toxic": 0.001}
+DOMAINS = ["clean", "toxic"]
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +33,22 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return secrets.redact_secrets(docs)
 
 
+def steps_to_clean(scored: DataFrame) -> list[list[float]]:
+    """Rate steps towards the mix that is left if every document counts by its probability of being clean.
+
+    The toxic target so follows from the toxic tokens that the input is expected to have:
+    toxic documents go however few they are, and no clean ones go in their place.
+    """
+    clean, toxic = (F.col("posterior")[i] for i in range(2))
+    left = scored.agg(*(F.sum(F.col("n_tokens") * clean * share) for share in (clean, toxic))).first()
+    return mixing.fit_steps(scored, list(left)) if left[0] else []
+
+
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose rate for a clean mix rounds to one or more: hardly any toxic ones."""
-    posterior = mixing.domain_posteriors(docs, read(spark, sf_dir, "labels"), list(MIX))
+    posterior = mixing.domain_posteriors(docs, read(spark, sf_dir, "labels"), DOMAINS)
     scored = docs.select(mixing.word_count(F.col("text")).alias("n_tokens"), posterior("text").alias("posterior"))
-    steps = mixing.fit_steps(stored(scored, "domain_posteriors"), list(MIX.values()))
+    steps = steps_to_clean(stored(scored, "domain_posteriors"))
     return docs.where(mixing.rate(posterior("text"), steps) >= 0.5)
 
 

@@ -43,6 +43,20 @@ def test_rates_meet_reachable_targets(spark):
     assert np.allclose(totals / totals.sum(), wanted, atol=1e-3) and (rated.rate >= 0).all()
 
 
+@pytest.mark.parametrize("share", [0.0005, 0.0015, 0.01, 0.1])
+@pytest.mark.parametrize("doubt", [0.001, 0.3])
+def test_toxic_documents_go_whatever_their_share(spark, share, doubt):
+    rng = np.random.default_rng(9)
+    toxic = np.arange(10_000) < share * 10_000
+    unsure = doubt * rng.random(10_000) ** 4
+    chance = np.where(toxic, 1 - unsure, unsure)
+    rows = [(int(n), [float(1 - p), float(p)]) for n, p in zip(rng.integers(1, 999, 10_000), chance)]
+    scored = spark.createDataFrame(rows, "n_tokens long, posterior array<double>")
+    steps = corpus_pipeline.steps_to_clean(scored)
+    kept = np.array([r.rate >= 0.5 for r in scored.select(rate(F.col("posterior"), steps).alias("rate")).collect()])
+    assert not kept[toxic].any() and kept[~toxic].all()
+
+
 def test_odd_texts_and_missing_labels(spark):
     docs = documents(spark, [*ODD_TEXTS, *(f"good plain words number {i}" for i in range(30)), *(f"$$$ bad {i}" for i in range(30))])
     n = len(ODD_TEXTS)
