@@ -58,9 +58,17 @@ def known_spans(text: str) -> list[Span]:
     return sorted(found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text on either side, with other copies of the string itself blanked out."""
+    value, reach = text[start:end], CONTEXT + end - start
+    blank = " " * len(value)
+    before = text[max(0, start - reach) : start].replace(value, blank)[-CONTEXT:]
+    return f"{before} {text[end : end + reach].replace(value, blank)[:CONTEXT]}"
+
+
 def novelty(text: str, start: int, end: int) -> float:
     """Bytes that the string adds for each of its characters, given its surroundings and common identifiers."""
-    around = f"{IDENTIFIERS} {text[max(0, start - CONTEXT) : start]} {text[end : end + CONTEXT]}"
+    around = f"{IDENTIFIERS} {surroundings(text, start, end)}"
     primed = zstandard.ZstdCompressionDict(around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     plain = {"write_checksum": False, "write_content_size": False, "write_dict_id": False}
     compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, **plain)
