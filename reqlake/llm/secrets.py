@@ -30,8 +30,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 SENSITIVE_NAMES = ["secret", "passw", "token", "credential", "private", "auth", "bearer", "key"]
 SENSITIVE = re.compile("|".join(SENSITIVE_NAMES), re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-REACH = 48  # characters from a sensitive word to its secret
+LEAST_LENGTH = 16
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}|[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14}==")
+REACH = 48  # characters from a sensitive word to the start of its secret
 CONTEXT = 1_024  # characters on either side that serve as dictionary
 LEAST_NOVELTY = 0.85  # compressed bytes for each character
 IDENTIFIERS = (
@@ -76,18 +77,21 @@ def novelty(text: str, start: int, end: int) -> float:
 
 
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
-    """Unpredictable strings of letters and digits just after a sensitive word, apart from known secrets."""
-    found: dict[int, Span] = {}
+    """Unpredictable strings of letters and digits that start near after a sensitive word, apart from known secrets."""
+    found: list[Span] = []
+    seen: set[int] = set()
     for word in SENSITIVE.finditer(text):
-        match = CANDIDATE.search(text, word.end(), word.end() + REACH)
-        if not match or match.start() in found:
-            continue
-        start, end = match.start(), CANDIDATE.match(text, match.start()).end()
-        value = text[start:end]
-        mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if mixed and not any(a < end and start < b for a, _, b in known) and novelty(text, start, end) >= LEAST_NOVELTY:
-            found[start] = (start, 3, end)
-    return list(found.values())
+        for match in CANDIDATE.finditer(text, word.end(), word.end() + REACH + LEAST_LENGTH):
+            start = match.start()
+            if start in seen or (found and start < found[-1][2]):
+                continue
+            seen.add(start)
+            end = CANDIDATE.match(text, start).end()
+            value = text[start:end]
+            mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+            if mixed and not any(a < end and start < b for a, _, b in known) and novelty(text, start, end) >= LEAST_NOVELTY:
+                found.append((start, 3, end))
+    return found
 
 
 def secret_spans(text: str | None) -> list[Span]:
