@@ -3,7 +3,8 @@
 Passwords set in configuration, cloud access keys and long hexadecimal runs have
 fixed shapes. Other secrets are found by novelty: a candidate near a sensitive word is
 compressed by zstandard with the text around it and common identifiers as its
-dictionary. Words and identifiers shrink; a random key does not.
+dictionary. Words and identifiers shrink more than random strings of the same alphabet; a
+random key does not.
 """
 
 from __future__ import annotations
@@ -34,7 +35,19 @@ LEAST_LENGTH = 16
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}|[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14}==")
 REACH = 48  # characters from a sensitive word to the start of its secret
 CONTEXT = 1_024  # characters on either side that serve as dictionary
-LEAST_NOVELTY = 0.85  # compressed bytes for each character
+LEAST_NOVELTY = 0.85  # compressed size, as a share of a random string's
+DIGITS, SMALL, LARGE = b"0123456789", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LETTERS = [  # usual alphabets of keys, small ones first
+    DIGITS + SMALL[:6],
+    DIGITS + LARGE[:6],
+    LARGE + b"234567",
+    DIGITS + SMALL,
+    DIGITS + LARGE,
+    DIGITS + SMALL + LARGE,
+    DIGITS + SMALL + LARGE + b"+/",
+    DIGITS + SMALL + LARGE + b"_-",
+    DIGITS + SMALL + LARGE + b"+/_-",
+]
 IDENTIFIERS = (
     "access account address application array authorization base64 begin boolean certificate class client config "
     "configuration connection content context credential database default development document environment example "
@@ -67,13 +80,22 @@ def surroundings(text: str, start: int, end: int) -> str:
     return f"{before} {text[end : end + reach].replace(value, blank)[:CONTEXT]}"
 
 
+def random_like(value: str) -> bytes:
+    """A random string, always the same, of the value's length and of the smallest usual alphabet that has its characters."""
+    used = set(value.rstrip("="))
+    letters = next(a for a in LETTERS if used <= set(a.decode()))
+    return np.random.default_rng(len(value)).choice(np.frombuffer(letters, np.uint8), len(value)).tobytes()
+
+
 def novelty(text: str, start: int, end: int) -> float:
-    """Bytes that the string adds for each of its characters, given its surroundings and common identifiers."""
+    """Bytes that the string adds to its surroundings and common identifiers, as a share of what a random one adds."""
     around = f"{IDENTIFIERS} {surroundings(text, start, end)}"
     primed = zstandard.ZstdCompressionDict(around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     plain = {"write_checksum": False, "write_content_size": False, "write_dict_id": False}
     compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, **plain)
-    return (len(compressor.compress(text[start:end].encode())) - len(compressor.compress(b""))) / (end - start)
+    value = text[start:end]
+    empty, own, random = (len(compressor.compress(data)) for data in (b"", value.encode(), random_like(value)))
+    return (own - empty) / (random - empty)
 
 
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
