@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reqlake.llm.labelled import training_sample
 from reqlake.llm.mixing import document_rates, fit_steps, mixing_rates, rate
 from reqlake.llm.quality_classifier import document_quality_scores, quality_scorer
 from reqlake.llm.tables import stored
@@ -57,6 +58,22 @@ def test_toxic_documents_go_whatever_their_share(spark, share, doubt):
     assert not kept[toxic].any() and kept[~toxic].all()
 
 
+def test_training_texts_are_chosen_by_hash_whatever_their_order_and_length(spark):
+    n = 300
+    texts = ["x" * (5_000 if i % 50 == 0 else 100) + str(i) for i in range(n)]
+    docs = documents(spark, texts)
+    marks = spark.createDataFrame([(i, int(i >= n // 2), 0) for i in range(n)], LABELS)
+    by_hash = docs.where("crc32(cast(doc_id AS string)) % 3 <> 1").orderBy(F.xxhash64("doc_id")).select("text").collect()
+    left, wanted = 4_000, []
+    for (text,) in by_hash:
+        if len(text) <= left:
+            left -= len(text)
+            wanted.append(text)
+    found, qualities = training_sample(docs, marks, ["quality"], size=4_000)
+    assert found == wanted and len(found) > 30 and set(qualities) == {(0,), (1,)}
+    assert len(training_sample(docs, marks, ["quality"], size=50)[0]) == 1
+
+
 def test_odd_texts_and_missing_labels(spark):
     docs = documents(spark, [*ODD_TEXTS, *(f"good plain words number {i}" for i in range(30)), *(f"$$$ bad {i}" for i in range(30))])
     n = len(ODD_TEXTS)
