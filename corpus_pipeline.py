@@ -23,9 +23,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate component. Rows without an id stay."""
-    components = near_duplicates.near_duplicate_components(docs)
-    return docs.join(components.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    """The first row of each near-duplicate component, by a stored key, as ids may be missing or shared."""
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
+    components = near_duplicates.near_duplicate_components(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    copies = components.where("component_id <> doc_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

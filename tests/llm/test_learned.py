@@ -10,7 +10,7 @@ from reqlake.llm.mixing import document_rates, fit_steps, mixing_rates, rate
 from reqlake.llm.quality_classifier import document_quality_scores, quality_scorer
 from reqlake.llm.tables import stored
 from tests.conftest import tables_dir
-from tests.llm.rows import ODD_TEXTS, documents
+from tests.llm.rows import ODD_TEXTS, documents, made_up_text
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -85,6 +85,14 @@ def test_odd_texts_and_missing_labels(spark):
         quality_scorer(docs, marks.limit(0))
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (made_up_text(np.random.default_rng(i), 50) for i in range(4))
+    docs = documents(spark, [a, a, b, b, c, d, d, None], [1, 1, None, None, 5, 5, 6, None])
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == sorted(["", a, b, c, d])
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark):
     folder = tables_dir("sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
