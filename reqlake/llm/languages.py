@@ -27,6 +27,7 @@ WIDTH = 3
 LEAST_SHARE = 0.5  # of an n-gram's highest rate in any language
 SLOTS = 1 << 18  # a power of two, up to 1 << 21
 HASHES = 3
+SLICE_BYTES = 2 << 20  # every character takes some 50 bytes while its n-grams are looked up
 UNKNOWN = "und"
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 MULTIPLIERS = np.random.default_rng(13).integers(0, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,28 +88,23 @@ class LanguageFilters:
         return found, counts.max(axis=1) / np.maximum(counts.sum(axis=1), 1e-9)
 
 
-def sampled_texts(documents: DataFrame, rows: int) -> DataFrame:
-    """``lang`` and ``text`` of at most ``rows`` documents of each language, chosen by a hash of their id.
+def sampled_texts(documents: DataFrame, sizes: dict[str, int], rows: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``rows`` documents of each language, or all if there are fewer.
 
-    Only ids and languages are ranked, so a frequent language gathers no texts.
+    A hash of the id chooses them, so no language's documents are gathered or sorted.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        documents.where("lang IS NOT NULL AND doc_id IS NOT NULL")
-        .select("lang", "doc_id")
-        .withColumn("place", F.row_number().over(first))
-        .where(F.col("place") <= rows)
-        .select("lang", "doc_id")
-        .distinct()
-    )
-    return documents.select("lang", "doc_id", "text").join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", "text")
+    shares = [(language, min(1.0, rows / size)) for language, size in sizes.items()]
+    share = documents.sparkSession.createDataFrame(shares, "lang string, share double")
+    place = F.pmod(F.xxhash64("doc_id", F.lit("languages")), F.lit(1 << 40)) / float(1 << 40)
+    examples = documents.where("doc_id IS NOT NULL").select("lang", "text", place.alias("place"))
+    return examples.join(F.broadcast(share), "lang").where("place < share").select("lang", "text")
 
 
 def language_grams(texts: DataFrame, width: int, kept: int) -> DataFrame:
     """``lang`` and ``gram``: the n-grams that belong to each language, at most ``kept`` of them."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, size=SLICE_BYTES):
             hashes, offsets = grams(rows.column("text"), width)
             languages = rows.column("lang").dictionary_encode()
             of = np.repeat(languages.indices.to_numpy(), np.diff(offsets))
@@ -134,24 +130,24 @@ def language_grams(texts: DataFrame, width: int, kept: int) -> DataFrame:
 def language_predictor(examples: DataFrame, rows: int = SAMPLE_ROWS, width: int = WIDTH, kept: int = GRAMS):
     """A column function from text to ``lang_pred`` and ``score``, learned from ``doc_id``, ``text`` and ``lang``.
 
-    It learns from ``rows`` texts and keeps ``kept`` n-grams for each language; only these n-grams reach the
+    It learns from about ``rows`` texts and keeps ``kept`` n-grams for each language; only these n-grams reach the
     driver. Rows without id or language teach nothing. ``score`` is the share of the chosen
     language in the n-grams that all languages recognise, from 0 to 1. A text whose n-grams are all unknown
     gets the language with the most examples and score 0. A text that is null or has no letter is ``und``
     with score 0, and so is every text if there is nothing to learn from. Whole texts count, whatever their length.
     """
     spark = examples.sparkSession
-    sizes = examples.where("lang IS NOT NULL AND doc_id IS NOT NULL").groupBy("lang").count().collect()
-    languages = [r["lang"] for r in sorted(sizes, key=lambda r: (-r["count"], r["lang"]))]
+    sizes = dict(examples.where("lang IS NOT NULL AND doc_id IS NOT NULL").groupBy("lang").count().collect())
+    languages = sorted(sizes, key=lambda language: (-sizes[language], language))
     contents: dict[str, list[int]] = {language: [] for language in languages}
-    for row in language_grams(sampled_texts(examples, rows), width, kept).toLocalIterator():
+    for row in language_grams(sampled_texts(examples, sizes, rows), width, kept).toLocalIterator():
         contents[row["lang"]].append(row["gram"])
     filters = LanguageFilters(languages, [np.array(contents[x], np.int64).view(np.uint64) for x in languages])
     shared = spark.sparkContext.broadcast(filters)
 
     def predicted(texts: pa.Array) -> pa.Array:
         languages, scores = [], []
-        for rows in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        for rows in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], size=SLICE_BYTES):
             part = rows.column("text")
             written = pc.fill_null(pc.match_substring_regex(part, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if not shared.value.languages:

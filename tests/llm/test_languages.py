@@ -67,6 +67,6 @@ def test_nothing_to_learn_from_and_nothing_to_tell(spark):
 
 
 def test_a_sample_of_each_language_is_enough(spark):
-    predicted = language_predictor(examples(spark), rows=3, kept=50)
+    predicted = language_predictor(examples(spark), rows=10, kept=50)
     rows = examples(spark).where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     assert rows.where(predicted("text")["lang_pred"] != F.col("lang")).count() == 0
