@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
 from reqlake.llm.tables import read, stored
-from reqlake.llm.tokens import default_vocabulary, word_encoder
+from reqlake.llm.tokens import default_vocabulary, text_encoder
 from reqlake.llm.words import split_words, text_slices, word_hashes
 
 SEQUENCE_LENGTH = 4096
@@ -27,6 +27,7 @@ END_ID = 2
 HASHED_WORDS = 256
 DIMENSIONS = 4
 BITS = 8
+SAMPLED_PER_PART = 200
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, tail binary"
 )
@@ -84,6 +85,38 @@ def curve_number(texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([np.zeros(0, np.int64), *(curve_numbers(s.column("text")) for s in slices)]))
 
 
+def along_curve(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` in partitions that are even stretches of the curve, each in its order.
+
+    A sample finds where the stretches begin, so the curve number of most texts is
+    computed once. A hash after the number also splits many documents of one cell.
+    """
+    spark = documents.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    every = max(1, documents.count() // (parts * SAMPLED_PER_PART))
+    keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
+        "tie", F.xxhash64("doc_id", "text")
+    )
+    place = F.shiftleft(curve_number("text"), 63 - DIMENSIONS * BITS).bitwiseOR(
+        F.shiftrightunsigned("tie", 1 + DIMENSIONS * BITS)
+    )
+    sample = keyed.where(F.pmod("tie", F.lit(every)) == 0).select(place.alias("place"))
+    shares = [i / parts for i in range(1, parts)] or [1.0]
+    starts = np.array(sample.agg(F.percentile_approx("place", shares, 100 * parts)).first()[0] or [], np.int64)
+
+    @F.arrow_udf(IntegerType())
+    def stretch(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts[: parts - 1], places.to_numpy(), side="right").astype(np.int32))
+
+    return (
+        keyed.withColumn("place", place)
+        .withColumn("stretch", stretch("place"))
+        .repartitionById(parts, F.col("stretch"))
+        .sortWithinPartitions("place", "tie", "doc_id")
+        .select("doc_id", "text")
+    )
+
+
 class Sequences:
     """Lays documents end to end and cuts them into sequences numbered from ``first_id``."""
 
@@ -117,7 +150,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None) -> DataF
     vocabulary = vocabulary or default_vocabulary()
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         sequences = Sequences(TaskContext.get().partitionId() << 32)
         last: list[tuple] = []
         for rows in text_slices(batches):
@@ -136,14 +169,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None) -> DataF
             yield table([piece[:-1] + (None,) for piece in pieces])
         yield table(last)
 
-    ordered = (
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .withColumn("curve", curve_number("text"))
-        .withColumn("tie", F.xxhash64("doc_id", "text"))
-        .repartitionByRange("curve", "tie")
-        .sortWithinPartitions("curve", "tie", "doc_id")
-    )
-    pieces = stored(ordered.select("doc_id", "text").mapInArrow(packed, PIECE_SCHEMA), "packed")
+    pieces = stored(along_curve(documents).mapInArrow(packed, PIECE_SCHEMA), "packed")
     whole = pieces.where("tail IS NULL").drop("tail")
     tails = pieces.where("tail IS NOT NULL").repartition(1).sortWithinPartitions("sequence_id", "offset")
     return whole.unionByName(tails.mapInArrow(repacked, PIECE_SCHEMA).drop("tail"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlake.llm.tables import read
-from reqlake.llm.tokens import default_vocabulary, word_encoder
+from reqlake.llm.tokens import default_vocabulary, text_encoder
 from reqlake.llm.words import text_slices
 from reqlake.session import scratch_folder
 
@@ -46,7 +46,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str | None
     vocabulary = vocabulary or default_vocabulary()
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         part, total = TaskContext.get().partitionId(), 0
         for rows in text_slices(batches):
             ids, offsets = encoder.encode(rows.column("text"), end_id)

@@ -6,12 +6,13 @@ from tokenizers import Tokenizer
 
 from reqlake.llm.packing import SEQUENCE_LENGTH, hilbert_numbers, pack_documents
 from reqlake.llm.token_files import checksums, read_token_files, write_token_files
-from reqlake.llm.tokens import WordEncoder, default_vocabulary
+from reqlake.llm.tokens import TextEncoder, default_vocabulary
 from reqlake.session import scratch_folder
 from tests.llm.rows import ODD_TEXTS, documents, made_up_text
 
 STRANGE = [
     "don't WE'LL 's'S ''s 12³½ ½a <|endoftext|> x<|startoftext|>y",
+    "x <|endoftext|> y",
     "tab\tnew\nline\r\x0b\x0c end",
     "H̱ Å ́abc İstanbul ΑΣ. ΑΣ Ǆ ﬁ",
     "soft­hyphen non breaking next\u0085line ​zero",
@@ -22,19 +23,18 @@ STRANGE = [
 
 def expected_ids(texts, end_id):
     library = Tokenizer.from_file(default_vocabulary())
-    library.encode_special_tokens = True
     return [library.encode(t or "", add_special_tokens=False).ids + [end_id] for t in texts]
 
 
-def test_word_encoder_equals_the_library():
+def test_text_encoder_equals_the_library():
     texts = [*STRANGE, *ODD_TEXTS, *STRANGE]
-    ids, offsets = WordEncoder(default_vocabulary()).encode(pa.array(texts), end_id=1)
+    ids, offsets = TextEncoder(default_vocabulary()).encode(pa.array(texts), end_id=1)
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == expected_ids(texts, 1)
 
 
 def test_every_character_below_the_plain_limit():
     texts = [f"a{chr(i)}B {chr(i)}" for i in range(1, 0x180)]
-    ids, offsets = WordEncoder(default_vocabulary()).encode(pa.array(texts), end_id=1)
+    ids, offsets = TextEncoder(default_vocabulary()).encode(pa.array(texts), end_id=1)
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == expected_ids(texts, 1)
 
 
