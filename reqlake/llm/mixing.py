@@ -80,12 +80,12 @@ def softmax(x: np.ndarray) -> np.ndarray:
 def domain_posteriors(documents: DataFrame, labels: DataFrame, domains: list[str]):
     """A column function from text to its probability for each domain, learned from a bounded labelled sample.
 
-    Raises ``ValueError`` if no labelled document belongs to the domains.
+    If no labelled document belongs to the domains, all are equally likely.
     """
     texts, found = training_sample(documents, labels, ["quality", "toxic"])
     known = [(t, domains.index(domain(*f))) for t, f in zip(texts, found) if domain(*f) in domains]
     if not known:
-        raise ValueError("no labelled documents to learn domains from")
+        return lambda column: F.array(*[F.lit(1 / len(domains))] * len(domains))
     model = DomainModel([t for t, _ in known], [d for _, d in known], len(domains))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

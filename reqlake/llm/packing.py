@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from reqlake.llm.tables import read, stored
-from reqlake.llm.tokens import default_vocabulary, text_encoder
+from reqlake.llm.tokens import SLICE_BYTES, default_vocabulary, text_encoder
 from reqlake.llm.words import split_words, text_slices, word_hashes
 
 SEQUENCE_LENGTH = 4096
@@ -81,7 +81,7 @@ def curve_numbers(texts: pa.Array) -> np.ndarray:
 
 @F.arrow_udf(LongType())
 def curve_number(texts: pa.Array) -> pa.Array:
-    slices = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+    slices = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], size=SLICE_BYTES)
     return pa.array(np.concatenate([np.zeros(0, np.int64), *(curve_numbers(s.column("text")) for s in slices)]))
 
 
@@ -153,7 +153,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None) -> DataF
         encoder = text_encoder(vocabulary)
         sequences = Sequences(TaskContext.get().partitionId() << 32)
         last: list[tuple] = []
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, size=SLICE_BYTES):
             flat, offsets = encoder.encode(rows.column("text"), END_ID)
             pieces = []
             for doc_id, a, b in zip(rows.column("doc_id").to_pylist(), offsets, offsets[1:]):

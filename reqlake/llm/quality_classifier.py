@@ -175,12 +175,12 @@ def fit_quality_model(texts: list[str], labels: np.ndarray, seed: int = 0) -> Qu
 def quality_scorer(documents: DataFrame, labels: DataFrame):
     """A column function from text to quality score, fitted on a bounded labelled sample.
 
-    Null and blank texts get the score of a text without words. Raises ``ValueError``
-    if there are no labelled documents to learn from.
+    Null and blank texts get the score of a text without words. Without labelled
+    documents to learn from, every text scores one half.
     """
     texts, found = training_sample(documents, labels, ["quality"])
     if not texts:
-        raise ValueError("no labelled documents to learn quality from")
+        return lambda column: F.lit(0.5)
     model = fit_quality_model(texts, np.array([q for (q,) in found], np.float64))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlake.llm.tables import read
-from reqlake.llm.tokens import default_vocabulary, text_encoder
+from reqlake.llm.tokens import SLICE_BYTES, default_vocabulary, text_encoder
 from reqlake.llm.words import text_slices
 from reqlake.session import scratch_folder
 
@@ -48,7 +48,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str | None
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
         part, total = TaskContext.get().partitionId(), 0
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, size=SLICE_BYTES):
             ids, offsets = encoder.encode(rows.column("text"), end_id)
             yield pa.RecordBatch.from_arrays(
                 [

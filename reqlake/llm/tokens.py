@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from reqlake.llm.words import split_words
 
 KEPT_PIECES = 600_000
+SLICE_BYTES = 2 << 20  # every byte takes some 40 more while it is encoded
 # How the vocabulary file splits normalised text into pieces.
 PIECE = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)"
 # Normalising a text of other characters than these changes more than their case.

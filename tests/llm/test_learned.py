@@ -81,13 +81,25 @@ def test_odd_texts_and_missing_labels(spark):
     scores = docs.select(quality_scorer(docs, marks)("text").alias("s")).collect()
     assert len(scores) == n + 60 and all(0 <= r.s <= 1 for r in scores)
     assert mixing_rates(docs, marks).count() == n + 60
-    with pytest.raises(ValueError, match="no labelled documents"):
-        quality_scorer(docs, marks.limit(0))
+
+
+def test_nothing_to_learn_from(spark):
+    marks = spark.createDataFrame([], LABELS)
+    for docs in (documents(spark, []), documents(spark, ["some text", None])):
+        n = docs.count()
+        assert [r.s for r in docs.select(quality_scorer(docs, marks)("text").alias("s")).collect()] == [0.5] * n
+        assert [r.posterior for r in mixing_rates(docs, marks).collect()] == [[1 / 3] * 3] * n
+
+
+def test_pipeline_of_empty_tables(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
 def test_one_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (made_up_text(np.random.default_rng(i), 50) for i in range(4))
-    docs = documents(spark, [a, a, b, b, c, d, d, None], [1, 1, None, None, 5, 5, 6, None])
+    docs = documents(spark, [a, a, b, b, c, d, d, None], [1, 1, None, None, 5, 5, 6, None]).withColumn("key", F.lit("own"))
     kept = corpus_pipeline.one_of_each(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.text or "" for r in kept.collect()) == sorted(["", a, b, c, d])
