@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlake.llm import mixing, near_duplicates, packing, quality_classifier, secrets
-from reqlake.llm.tables import read, stored
+from reqlake.llm.tables import read, stored, with_keys
 
 DOMAINS = ["clean", "toxic"]
 
@@ -23,11 +23,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first row of each near-duplicate component, by a stored key, as ids may be missing or shared."""
-    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
-    components = near_duplicates.near_duplicate_components(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    copies = components.where("component_id <> doc_id").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
+    """The first row of each near-duplicate component, by its place in the files, as ids may be missing or shared."""
+    keyed = with_keys(docs)
+    components = near_duplicates.near_duplicate_components(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    copies = components.where("component_id <> doc_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
