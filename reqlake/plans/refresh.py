@@ -30,7 +30,8 @@ class ChecksFailed(RuntimeError):
     """Raised when a check fails; serving tables were left unchanged."""
 
     def __init__(self, failed: Sequence[quality.Rule], report: list):
-        names = ", ".join(f"{r.model}.{r.column_name}:{r.check_name}" for r in failed)
+        failures = {int(row["rule_id"]): row["failures"] for row in report}
+        names = ", ".join(f"{r.model}.{r.column_name}:{r.check_name} ({failures[r.rule_id]} failures)" for r in failed)
         super().__init__(f"{len(failed)} of {len(report)} checks failed: {names}")
         self.failed = list(failed)
         self.report = report
@@ -275,9 +276,12 @@ def evaluate_checks(
     spark: SparkSession, archive_root: str, marts_root: str, rules: Sequence[quality.Rule]
 ) -> list:
     """Run every rule on staging (from the archive) and the stored marts; 1 row per rule."""
-    models = {"stg_requests": stg_requests(read_archive(spark, archive_root))}
-    models.update(read_stored_marts(spark, marts_root))
-    return quality.rule_failures(models, rules).collect()
+    return report_of(spark, stg_requests(read_archive(spark, archive_root)), marts_root, rules)
+
+
+def report_of(spark: SparkSession, staging: DataFrame, marts_root: str, rules: Sequence[quality.Rule]) -> list:
+    """The result of every rule on the given staging rows and the stored marts."""
+    return quality.rule_failures({"stg_requests": staging, **read_stored_marts(spark, marts_root)}, rules).collect()
 
 
 def failed_rules(rules: Sequence[quality.Rule], report: list) -> list[quality.Rule]:
@@ -291,6 +295,18 @@ def export_marts(spark: SparkSession, marts_root: str, store: ServingStore) -> D
     return spark.createDataFrame(exported, "table_name string, rows_exported bigint")
 
 
+def publish_if_sound(
+    spark: SparkSession, staging: DataFrame, marts_root: str, rules: Sequence[quality.Rule], store: ServingStore
+) -> list:
+    """Export the stored marts if every rule passes on them and on ``staging``, else raise ``ChecksFailed``."""
+    report = report_of(spark, staging, marts_root, rules)
+    failed = failed_rules(rules, report)
+    if failed:
+        raise ChecksFailed(failed, report)
+    export_marts(spark, marts_root, store)
+    return report
+
+
 def gated_publish(
     spark: SparkSession,
     archive_root: str,
@@ -299,11 +315,7 @@ def gated_publish(
     store: ServingStore,
 ) -> DataFrame:
     """Publish the stored marts only when every rule passes, else raise ``ChecksFailed``."""
-    report = evaluate_checks(spark, archive_root, marts_root, rules)
-    failed = failed_rules(rules, report)
-    if failed:
-        raise ChecksFailed(failed, report)
-    export_marts(spark, marts_root, store)
+    report = publish_if_sound(spark, stg_requests(read_archive(spark, archive_root)), marts_root, rules, store)
     return spark.createDataFrame(
         [(len(report), 0, True)], "checks_run bigint, checks_failed bigint, published boolean"
     )
@@ -373,12 +385,8 @@ def daily_refresh(
     """
     archive.replace_days(spark, source, archive_root, day, next_day(day))
     refresh_marts(spark, archive_root, marts_root)
-    report = evaluate_checks(spark, archive_root, marts_root, rules)
+    report = publish_if_sound(spark, stg_requests(read_archive(spark, archive_root)), marts_root, rules, store)
     rows = [(r["model"], r["column_name"], r["check_name"], r["failures"], r["passed"]) for r in report]
-    failed = failed_rules(rules, report)
-    if failed:
-        raise ChecksFailed(failed, report)
-    export_marts(spark, marts_root, store)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

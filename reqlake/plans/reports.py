@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqlake.operators import approx, breakdowns, marts, quality, reconcile, sessions
+from reqlake.operators import approx, breakdowns, endpoints, marts, quality, reconcile, sessions
 from reqlake.operators import load_queue as queue
 from reqlake.operators.staging import dedup_requests as _dedup
 from reqlake.operators.staging import stg_requests as _staging
@@ -289,6 +289,10 @@ def days_to_reload(spark, tables_dir):
     return reconcile.days_to_reload(*_pair(spark, tables_dir))
 
 
+def endpoint_weekly_changes(spark, tables_dir):
+    return endpoints.endpoint_weekly_changes(staging(spark, tables_dir))
+
+
 # --- load queue --------------------------------------------------------------
 
 

@@ -6,7 +6,7 @@ repeated rows and repeated keys).
 
 import pytest
 
-from reqlake.operators import breakdowns, load_queue, marts, quality, reconcile, sessions, staging
+from reqlake.operators import breakdowns, endpoints, load_queue, marts, quality, reconcile, sessions, staging
 from reqlake.plans import reports
 from reqlake.sources import requests as source_sql
 from tests.compare import assert_same_rows
@@ -57,6 +57,7 @@ CASES = {
     "interval_extract": (reports.interval_extract, source_sql.INTERVAL_EXTRACT_SQL),
     "interval_preview": (reports.interval_preview, source_sql.INTERVAL_PREVIEW_SQL),
     "client_path_sessions": (reports.client_path_sessions, sessions.CLIENT_PATH_SESSIONS_SQL),
+    "endpoint_weekly_changes": (reports.endpoint_weekly_changes, endpoints.ENDPOINT_WEEKLY_CHANGES_SQL),
     "raw_scan": (reports.raw_scan, source_sql.RAW_SCAN_SQL),
     "archive_reconciliation": (reports.archive_reconciliation, reconcile.ARCHIVE_RECONCILIATION_SQL),
     "late_rows": (reports.late_rows, reconcile.LATE_ROWS_SQL),
