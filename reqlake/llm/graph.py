@@ -12,8 +12,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node of ``edges`` (``a``, ``b``).
 
     Every round a node takes the smallest root around it, and then that root's own root,
-    so distances shrink by half. Rounds are stored, and the last one changes nothing.
+    so distances shrink by half. Rounds are stored, and the last one changes nothing. So are the given
+    edges: they may come out differently when computed again, and both directions must agree.
     """
+    edges = stored(edges.select("a", "b"), "links")
     both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
     labels = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).withColumnRenamed("a", "node"), "roots")
     while True:
