@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reqlake.functions.expressions import partition_date
-from reqlake.operators import load_queue, marts, quality
+from reqlake.operators import load_queue, marts, quality, rollups
 from reqlake.operators.staging import stg_requests
 from reqlake.schema import MART_NAMES
 from reqlake.sources import archive
@@ -39,20 +39,19 @@ class ChecksFailed(RuntimeError):
 
 # --- marts ---------------------------------------------------------------------
 #
-# Stored layout under ``marts_root``: the hourly and daily marts are folders
-# partitioned by ``mart_day`` (the UTC date of their bucket), so one day can be
-# replaced without touching the rest; ``upstream_daily`` holds additive
-# per-(upstream, day) sums, from which the all-history upstream mart (a small
-# table) is rolled up. A full rebuild replaces everything; a refresh of some
-# days recomputes those days from their archive partitions only.
+# Stored layout under ``marts_root``: the latency mart and ``request_sums`` (additive
+# sums per upstream and hour) are partitioned by ``mart_day``, so one day can be replaced
+# without touching the rest. The other three marts are small and rolled up from
+# ``request_sums`` after every change. A full rebuild reads the archive once for each
+# partitioned table; a refresh of some days reads only those days' partitions.
 
 DAY_KEY = "mart_day"
-UPSTREAM_DAILY = "upstream_daily"
-_BY_DAY = {
-    "mart_traffic_by_hour": "hour",
-    "mart_latency_percentiles": "day",
-    "mart_error_rate": "day",
-    UPSTREAM_DAILY: "day",
+REQUEST_SUMS = "request_sums"
+_BY_DAY = {"mart_latency_percentiles": "day", REQUEST_SUMS: "hour"}
+_ROLLED_UP = {
+    "mart_traffic_by_hour": rollups.traffic_by_hour,
+    "mart_error_rate": rollups.error_rate_by_day,
+    "mart_traffic_by_upstream": rollups.traffic_by_upstream,
 }
 _STORED_SCHEMAS = {
     "mart_traffic_by_hour": "hour timestamp_ntz, total_requests bigint, total_response_bytes bigint",
@@ -61,8 +60,8 @@ _STORED_SCHEMAS = {
     "mart_error_rate": "day timestamp_ntz, total_requests bigint, error_requests bigint, error_rate double",
     "mart_traffic_by_upstream": "upstream string, total_requests bigint, avg_duration_ms double, "
     "error_requests bigint",
-    UPSTREAM_DAILY: "upstream string, day timestamp_ntz, total_requests bigint, duration_sum bigint, "
-    "duration_n bigint, error_requests bigint",
+    REQUEST_SUMS: "upstream string, hour timestamp_ntz, "
+    + ", ".join(f"{name} bigint" for name in rollups.SUMS),
 }
 
 
@@ -76,42 +75,9 @@ def mart_path(marts_root: str, name: str) -> str:
     return f"{marts_root.rstrip('/')}/{name}"
 
 
-def upstream_daily(staging: DataFrame) -> DataFrame:
-    """Additive per-(upstream, UTC day) sums that the upstream mart rolls up."""
-    from reqlake.functions.expressions import day_bucket, is_error
-
-    return staging.groupBy("upstream", day_bucket("requested_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        F.sum("duration_ms").alias("duration_sum"),
-        F.count("duration_ms").alias("duration_n"),
-        F.count_if(is_error("status_code")).alias("error_requests"),
-    )
-
-
-def upstream_rollup(daily: DataFrame) -> DataFrame:
-    """The all-history upstream mart from per-day sums (exact: every part is additive)."""
-    from reqlake.functions.expressions import rounded_ratio
-
-    return (
-        daily.groupBy("upstream")
-        .agg(
-            F.sum("total_requests").alias("total_requests"),
-            F.sum("duration_sum").alias("_s"),
-            F.sum("duration_n").alias("_n"),
-            F.sum("error_requests").alias("error_requests"),
-        )
-        .select(
-            "upstream",
-            "total_requests",
-            rounded_ratio("_s", "_n", 2).alias("avg_duration_ms"),
-            "error_requests",
-        )
-    )
-
-
 def _write_by_day(spark: SparkSession, name: str, df: DataFrame, marts_root: str, days=None) -> None:
-    """Store a day-keyed mart: all of it, or only ``days`` (empty days cleared)."""
-    keyed = df.withColumn(DAY_KEY, F.col(_BY_DAY[name]).cast("date"))
+    """Store a day-keyed table: all of it, or only ``days`` (empty days cleared), few files a day."""
+    keyed = df.withColumn(DAY_KEY, F.col(_BY_DAY[name]).cast("date")).hint("rebalance", F.col(DAY_KEY))
     writer = keyed.write.partitionBy(DAY_KEY)
     path = mart_path(marts_root, name)
     if days is None:
@@ -152,40 +118,33 @@ def _parallel(tasks) -> None:
             future.result()
 
 
+def _store_from(spark: SparkSession, staging: DataFrame, marts_root: str, days=None) -> None:
+    """Store the tables kept by day from ``staging``, all of them or only ``days``, and roll the other marts up."""
+    by_day = {
+        "mart_latency_percentiles": marts.mart_latency_percentiles(staging),
+        REQUEST_SUMS: rollups.request_sums(staging),
+    }
+    _parallel(functools.partial(_write_by_day, spark, name, df, marts_root, days) for name, df in by_day.items())
+    sums = _read_stored(spark, marts_root, REQUEST_SUMS)
+    _parallel(functools.partial(_write_flat, name, roll_up(sums), marts_root) for name, roll_up in _ROLLED_UP.items())
+
+
 def store_marts(spark: SparkSession, staging: DataFrame, marts_root: str) -> None:
-    """Build every mart from ``staging`` and store it, replacing all earlier copies."""
-    built = marts.build_marts(staging)
-    _parallel(
-        [
-            lambda: _write_by_day(spark, "mart_traffic_by_hour", built["mart_traffic_by_hour"], marts_root),
-            lambda: _write_by_day(spark, "mart_latency_percentiles", built["mart_latency_percentiles"], marts_root),
-            lambda: _write_by_day(spark, "mart_error_rate", built["mart_error_rate"], marts_root),
-            lambda: _write_by_day(spark, UPSTREAM_DAILY, upstream_daily(staging), marts_root),
-        ]
-    )
-    _write_flat("mart_traffic_by_upstream", upstream_rollup(_read_stored(spark, marts_root, UPSTREAM_DAILY)), marts_root)
+    """Build every mart from ``staging`` in two passes and store it, replacing all earlier copies."""
+    _store_from(spark, staging, marts_root)
 
 
 def refresh_marts_for_days(spark: SparkSession, archive_root: str, marts_root: str, days) -> None:
     """Recompute the stored marts for ``days`` only, from those archive partitions.
 
-    The hourly and daily marts and the per-day upstream sums are replaced
-    day by day (a day left without rows is cleared); the upstream mart is
-    rolled up again from the per-day sums. The stored marts then equal a
-    full rebuild over the whole archive, at the cost of reading the
+    Latency and the sums per upstream and hour are replaced day by day (a day left without
+    rows is cleared); the other marts are rolled up again from the sums. The stored
+    marts then equal a full rebuild over the whole archive, at the cost of reading the
     refreshed days only.
     """
     days = sorted(set(days))
     staging = stg_requests(read_archive(spark, archive_root).where(partition_date().isin(days)))
-    _parallel(
-        [
-            lambda: _write_by_day(spark, "mart_traffic_by_hour", marts.mart_traffic_by_hour(staging), marts_root, days),
-            lambda: _write_by_day(spark, "mart_latency_percentiles", marts.mart_latency_percentiles(staging), marts_root, days),
-            lambda: _write_by_day(spark, "mart_error_rate", marts.mart_error_rate(staging), marts_root, days),
-            lambda: _write_by_day(spark, UPSTREAM_DAILY, upstream_daily(staging), marts_root, days),
-        ]
-    )
-    _write_flat("mart_traffic_by_upstream", upstream_rollup(_read_stored(spark, marts_root, UPSTREAM_DAILY)), marts_root)
+    _store_from(spark, staging, marts_root, days)
 
 
 def refresh_marts(spark: SparkSession, archive_root: str, marts_root: str) -> None:
@@ -224,7 +183,7 @@ def stored_mart_totals(spark: SparkSession, marts_root: str) -> DataFrame:
 def stored_marts_exist(spark: SparkSession, marts_root: str) -> bool:
     from reqlake.sources.archive import path_exists
 
-    return all(path_exists(spark, mart_path(marts_root, n)) for n in [*MART_NAMES, UPSTREAM_DAILY])
+    return all(path_exists(spark, mart_path(marts_root, n)) for n in [*MART_NAMES, REQUEST_SUMS])
 
 
 def mart_order(name: str) -> list:

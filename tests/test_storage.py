@@ -269,3 +269,27 @@ def test_empty_archive_gives_empty_marts_that_export(spark, tmp_path):
     refresh.refresh_marts_for_days(spark, root, marts_root, [D31])
     exported = dict(refresh.export_marts(spark, marts_root, ParquetServingStore(str(tmp_path / "s"))).collect())
     assert set(exported.values()) == {0} and len(exported) == 4
+
+
+def test_stored_marts_equal_those_built_directly(spark, tmp_path):
+    from reqlake.operators import marts
+    from reqlake.operators.staging import stg_requests
+
+    # made-up rows without a time, size, duration, status or backend
+    odd = [
+        (50, "GET", "/a", None, None, None, None, "10.0.0.1", "x", ts("2026-07-29 12:00:00")),
+        (51, "GET", "/a", 500, None, None, None, "10.0.0.1", "x", ts("2026-07-29 12:10:00")),
+        (52, "GET", "/a", 200, 5, 9, "api-1", "10.0.0.1", "x", None),
+    ]
+    staging = stg_requests(frame(spark, SMALL_CLEAN + odd))
+    refresh.store_marts(spark, staging, str(tmp_path / "marts"))
+    direct = {n: sorted(map(tuple, df.collect()), key=repr) for n, df in marts.build_marts(staging).items()}
+    assert _stored_rows(spark, str(tmp_path / "marts")) == direct
+
+
+def test_stored_marts_have_one_file_per_day(spark, tmp_path):
+    root, marts_root = str(tmp_path / "raw"), tmp_path / "marts"
+    archive.replace_days(spark, frame(spark, SMALL_CLEAN), root, D29, A02)
+    refresh.rebuild_from_raw(spark, root, str(marts_root))
+    for name in (refresh.REQUEST_SUMS, "mart_latency_percentiles"):
+        assert all(len(list(day.glob("*.parquet"))) == 1 for day in (marts_root / name).glob("mart_day=*"))
