@@ -9,10 +9,12 @@ many shingles two documents share. Only blocks of that product are ever computed
    these bring documents together. Shingles of a single document bring none.
 3. Of the documents that share such a shingle, one is its pivot. All documents with the same
    pivot form a group, which holds every pair that can link.
-4. Each group is cut into blocks. A task multiplies the rows of two blocks, drops pairs whose
-   overlap is below the bound that follows from their sizes, and returns a spanning forest
-   of the rest, so no list of pairs is ever written.
-5. The forests' connected components are the result.
+4. The members of a large group are first compared with its pivot alone. Those that link to it are
+   one component already, so a million near copies take a million comparisons.
+5. Each group is cut into blocks. A task multiplies the rows of two blocks, at least one of them of members
+   that do not link to the pivot, drops pairs whose overlap is below the bound that follows from their
+   sizes, and returns a spanning forest of the rest, so no list of pairs is ever written.
+6. The connected components of all these links are the result.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlake.llm.graph import connected_components
@@ -33,6 +35,7 @@ WIDTH = 5
 PERCENT = 75
 BLOCK_ROWS = 256
 BLOCK_SHINGLES = 1_000_000
+LARGE_GROUP = 4  # blocks from which comparing with the pivot first is worth one more copy of each set
 COLUMNS = 8_192
 SORTED_DF = 100_000
 
@@ -172,6 +175,61 @@ def forest(keys: np.ndarray, sizes: np.ndarray, shingle_lists: list[np.ndarray],
     return [(int(keys[a]), int(keys[b])) for b, a in enumerate(label) if a != b]
 
 
+def n_blocks() -> Column:
+    """Blocks that a group of ``n``-shingle sets takes."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+
+
+def block_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_key", "pivot"), F.col(blocks)).cast("int")
+
+
+def linked_to_pivot(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pivot`` and ``set_key`` of the members of large groups that link to their pivot, itself included.
+
+    The pivot's set is copied to each block of its group, so no task gets a whole group.
+    """
+    large = members.groupBy("pivot").agg(n_blocks().alias("blocks")).where(F.col("blocks") >= LARGE_GROUP)
+    pivots = large.join(sets, large["pivot"] == sets["set_key"]).select(
+        "pivot",
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.col("n").alias("pivot_n"),
+        F.col("shingles").alias("pivot_shingles"),
+    )
+    overlap = F.size(F.array_intersect("shingles", "pivot_shingles"))
+    return (
+        members.join(large, "pivot")
+        .select("pivot", "set_key", block_of("blocks").alias("block"))
+        .join(sets.select("set_key", "n", "shingles"), "set_key")
+        .join(pivots, ["pivot", "block"])
+        .where((100 + percent) * overlap >= percent * (F.col("n") + F.col("pivot_n")))
+        .select("pivot", "set_key")
+    )
+
+
+def block_pairs(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """``pivot``, ``i``, ``j`` and ``set_key``: the sets of every pair of blocks that must be compared.
+
+    Members that do not link to the pivot fill a group's first, open blocks. Two other blocks never meet.
+    """
+    marked = members.join(linked.withColumn("linked", F.lit(True)), ["pivot", "set_key"], "left").withColumn(
+        "linked", F.coalesce("linked", F.lit(False))
+    )
+    parts = marked.groupBy("pivot", "linked").agg(n_blocks().alias("blocks"))
+    groups = parts.groupBy("pivot").agg(
+        F.coalesce(F.max(F.when(~F.col("linked"), F.col("blocks"))), F.lit(0)).alias("open"),
+        F.coalesce(F.max(F.when(F.col("linked"), F.col("blocks"))), F.lit(0)).alias("closed"),
+    )
+    block = F.when(F.col("linked"), F.col("open") + block_of("closed")).otherwise(block_of("open"))
+    others = F.when(F.col("linked"), F.col("open")).otherwise(F.col("open") + F.col("closed"))
+    return (
+        marked.join(groups.where("open > 0"), "pivot")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+        .select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_key")
+    )
+
+
 def set_links(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Edges between shingle sets, ``a`` and ``b``, whose components are those of all links."""
     spark = documents.sparkSession
@@ -207,14 +265,9 @@ def set_links(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     members = stored(
         postings.join(pivots, "shingle").groupBy("pivot", "set_key").agg(F.first("n").alias("n")), "pivot_groups"
     )
-    n_blocks = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)
-    groups = members.groupBy("pivot").agg(F.ceil(n_blocks).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_key", "pivot"), F.col("blocks")).cast("int")
+    linked = stored(linked_to_pivot(members, sets, percent), "pivot_links")
     tasks = (
-        members.join(groups, "pivot")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_key")
+        block_pairs(members, linked)
         .join(sets.select("set_key", "n", "shingles"), "set_key")
         .groupBy("pivot", "i", "j")
         .agg(F.collect_list(F.struct("set_key", "n", "shingles")).alias("rows"))
@@ -234,7 +287,8 @@ def set_links(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                 [pa.array([e[k] for e in edges], pa.int64()) for k in (0, 1)], names=["a", "b"]
             )
 
-    return tasks.mapInArrow(multiplied, "a long, b long")
+    to_pivots = linked.where("pivot <> set_key").select(F.col("pivot").alias("a"), F.col("set_key").alias("b"))
+    return tasks.mapInArrow(multiplied, "a long, b long").union(to_pivots)
 
 
 def near_duplicate_components(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:

@@ -64,6 +64,25 @@ def test_components_equal_brute_force(spark, monkeypatch, block_rows):
     assert {tuple(r) for r in rows} == brute_force(ids, texts)
 
 
+def test_a_large_group_of_near_copies_is_compared_with_its_pivot_alone(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 5)
+    copied = []
+    pairs = near_duplicates.block_pairs
+
+    def counted(members, linked):
+        out = pairs(members, linked)
+        copied.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "block_pairs", counted)
+    rng = np.random.default_rng(8)
+    base = made_up_text(rng, 400)
+    texts = [f"{base} end{i}" for i in range(200)]
+    rows = near_duplicate_components(documents(spark, texts)).collect()
+    assert {r.component_id for r in rows} == {0}
+    assert copied == [0]
+
+
 def test_a_very_common_shingle_is_passed_on_in_order(spark, monkeypatch):
     import pyarrow as pa
 
