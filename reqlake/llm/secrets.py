@@ -35,6 +35,9 @@ LEAST_LENGTH = 16
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}|[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14}==")
 REACH = 48  # characters from a sensitive word to the start of its secret
 CONTEXT = 1_024  # characters on either side that serve as dictionary
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+NAME_PART_LENGTH = 4.25  # of 98% of random keys of letters alone, the parts are shorter
+NAME_PAIRS = 0.1  # 99% of them have less likely letter pairs
 LEAST_NOVELTY = 0.85  # compressed size, as a share of a random string's
 DIGITS, SMALL, LARGE = b"0123456789", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LETTERS = [  # usual alphabets of keys, small ones first
@@ -98,8 +101,43 @@ def novelty(text: str, start: int, end: int) -> float:
     return (own - empty) / (random - empty)
 
 
+def letter_pairs() -> np.ndarray:
+    """How much likelier each letter follows another in common identifiers than in random text, as a logarithm."""
+    counts = np.full((26, 26), 0.3)
+    for word in IDENTIFIERS.lower().split():
+        if word.isalpha() and len(word) < 26:
+            np.add.at(counts, (letter_numbers(word)[:-1], letter_numbers(word)[1:]), 1)
+    return np.log(26 * counts / counts.sum(axis=1, keepdims=True))
+
+
+def letter_numbers(value: str) -> np.ndarray:
+    codes = np.frombuffer(value.lower().encode(), np.uint8)
+    return codes[(codes >= ord("a")) & (codes <= ord("z"))] - ord("a")
+
+
+PAIRS = letter_pairs()
+
+
+def may_be_random(value: str) -> bool:
+    """Whether a string mixes letters with digits, or has letters alone that form no name.
+
+    A name's parts, each with its capital, are longer than those of random letters, and its letters
+    follow each other as in other names.
+    """
+    if any(c.isdigit() for c in value):
+        return any(c.isalpha() for c in value)
+    parts, letters = NAME_PART.findall(value), letter_numbers(value)
+    if "_" in value or "-" in value or len(letters) < 2:
+        return False
+    return len(letters) < NAME_PART_LENGTH * len(parts) and PAIRS[letters[:-1], letters[1:]].mean() < NAME_PAIRS
+
+
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
-    """Unpredictable strings of letters and digits that start near after a sensitive word, apart from known secrets."""
+    """Unpredictable strings that start near after a sensitive word, apart from known secrets.
+
+    They have ``LEAST_LENGTH`` characters or more and start within ``REACH``. Keys of letters
+    alone count if they have both cases and no ``_`` or ``-``; others look like names.
+    """
     found: list[Span] = []
     seen: set[int] = set()
     for word in SENSITIVE.finditer(text):
@@ -110,8 +148,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
             seen.add(start)
             end = CANDIDATE.match(text, start).end()
             value = text[start:end]
-            mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-            if mixed and not any(a < end and start < b for a, _, b in known) and novelty(text, start, end) >= LEAST_NOVELTY:
+            if may_be_random(value) and not any(a < end and start < b for a, _, b in known) and novelty(text, start, end) >= LEAST_NOVELTY:
                 found.append((start, 3, end))
     return found
 
