@@ -156,7 +156,8 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Ties
     go to the smaller id. A query never finds a row with its own id. Vectors that are
     null, empty or zero, or hold a null or non-finite component, take no part, nor do rows
-    with a null id. Vectors of different lengths are never compared.
+    with a null id. Vectors of different lengths are never compared. A stored row that occurs twice
+    can be found twice; a query id that occurs twice asks once, with the smallest of its vectors.
 
     Every query block meets every shard, and only the ``k`` best per shard move on.
     """
@@ -171,7 +172,8 @@ def nearest_neighbours(
 
     n_shards = max(1, -(-embeddings.count() // shard_rows))
     stored = usable(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
-    asked = usable(queries).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    once = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("length", F.size("embedding"))
+    asked = once.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     rows = stored.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True)))
     found = (
         rows.repartition("length", "shard")

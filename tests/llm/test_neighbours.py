@@ -48,3 +48,10 @@ def test_odd_vectors_take_no_part(spark):
     found = nearest_neighbours(table(spark, rows), table(spark, rows)).collect()
     assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(10, 1, 11), (11, 1, 10)]
     assert nearest_neighbours(table(spark, []), table(spark, [])).collect() == []
+
+
+def test_a_repeated_query_asks_once(spark):
+    rows = [(i, [1.0, float(i)], "x", "y") for i in range(5)]
+    asked = [rows[0], rows[0], (0, [5.0, 1.0], "x", "y")]
+    found = nearest_neighbours(table(spark, rows), table(spark, asked), k=3).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 1), (2, 2), (3, 3)]
