@@ -29,7 +29,6 @@ CONTEXT = 2
 ECHOES = (1, 2)
 FEATURES = 2 * DIMENSIONS + len(ECHOES) + 1
 FEW_WORDS = 5
-VOCABULARY = 20_000
 LEAST_COUNT = 3
 HIDDEN = 24
 EPOCHS = 60
@@ -53,8 +52,9 @@ class Vocabulary(dict):
 
 
 def build_vocabulary(texts: list[list[str]]) -> Vocabulary:
+    """All tokens that occur ``LEAST_COUNT`` times; the rest are known by their shape."""
     counts = Counter(token for tokens in texts for token in tokens)
-    kept = sorted((t for t, n in counts.items() if n >= LEAST_COUNT), key=lambda t: (-counts[t], t))[:VOCABULARY]
+    kept = sorted((t for t, n in counts.items() if n >= LEAST_COUNT), key=lambda t: (-counts[t], t))
     shapes = sorted({shape(t) for t in counts})
     return Vocabulary({name: i + 1 for i, name in enumerate([*shapes, *kept])})
 
