@@ -9,6 +9,7 @@ token totals match the targets in the least-squares sense.
 from __future__ import annotations
 
 import re
+import warnings
 from collections import Counter
 
 import numpy as np
@@ -119,7 +120,8 @@ def fit_steps(scored: DataFrame, shares: list[float]) -> list[list[float]]:
     ``scored`` has ``n_tokens`` and ``posterior``. The first domain keeps its tokens, and
     the others' totals follow from it. A document's rate depends only on its posterior
     and the steps, so the driver sees domain totals and the rates stay with their rows. Steps
-    are scaled by the domains' second moments, with which length one never overshoots.
+    are scaled by the domains' second moments, with which length one never overshoots. Targets that
+    nonnegative rates cannot reach are approached for ``STEPS`` steps, and a warning tells what was reached.
     """
     domains = range(len(shares))
     posterior, tokens = F.col("posterior"), F.col("n_tokens")
@@ -140,6 +142,8 @@ def fit_steps(scored: DataFrame, shares: list[float]) -> list[list[float]]:
         steps.append(step.tolist())
         rated = scored.withColumn("rate", rate(posterior, steps))
         totals = np.array(rated.agg(*(F.sum(tokens * posterior[k] * F.col("rate")) for k in domains)).first())
+    else:
+        warnings.warn(f"after {STEPS} steps the domains have {totals.round()} tokens, not {wanted.round()}", stacklevel=2)
     return steps
 
 
