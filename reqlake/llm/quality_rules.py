@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +126,19 @@ def good_probabilities(votes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarr
     return good, (weights @ right + 1) / (weights @ np.abs(votes) + 2)
 
 
+def vote_patterns(documents: DataFrame) -> tuple[DataFrame, pd.DataFrame]:
+    """Every row's counts and votes, stored, and how many rows have each combination of votes.
+
+    The driver sees one row per combination, at most ``3 ** len(RULES)``.
+    """
+    kinds = ", ".join(f"{name} long" for name in ["doc_id", *COUNTS])
+    counts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(text_counts, kinds)
+    for name, vote in RULES.items():
+        counts = counts.withColumn(name, F.expr(vote))
+    counts = stored(counts, "rule_votes")
+    return counts, counts.groupBy(*RULES).count().toPandas()
+
+
 def judge_texts(documents: DataFrame) -> DataFrame:
     """Counts, ``good_probability``, ``base_failed`` and ``kept`` for every row.
 
@@ -132,15 +146,8 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     fifth of them in repeated five-word windows; it is then dropped whatever the
     rules say. A null or blank text has zero counts and fails. Repeated ids are judged
     one by one. Columns other than ``doc_id`` and ``text`` are ignored.
-
-    The driver sees one row per vote pattern, at most ``3 ** len(RULES)``.
     """
-    kinds = ", ".join(f"{name} long" for name in ["doc_id", *COUNTS])
-    counts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(text_counts, kinds)
-    for name, vote in RULES.items():
-        counts = counts.withColumn(name, F.expr(vote))
-    counts = stored(counts, "rule_votes")
-    patterns = counts.groupBy(*RULES).count().toPandas()
+    counts, patterns = vote_patterns(documents)
     votes = patterns[list(RULES)].to_numpy(np.float64)
     patterns["good_probability"] = good_probabilities(votes, patterns["count"].to_numpy(np.float64))[0]
     judged = documents.sparkSession.createDataFrame(
@@ -154,6 +161,28 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def rule_accuracies(documents: DataFrame) -> DataFrame:
+    """Per rule: texts it calls good, calls bad and abstains on, and the estimated share of its votes that are right.
+
+    A rule whose votes are often wrong, or that never votes, no longer earns its place. ``accuracy`` is null for a rule without votes.
+    """
+    _, patterns = vote_patterns(documents)
+    votes, weights = patterns[list(RULES)].to_numpy(np.float64), patterns["count"].to_numpy(np.float64)
+    accuracies = good_probabilities(votes, weights)[1] if len(votes) else np.zeros(len(RULES))
+    rows = []
+    for rule, cast, accuracy in zip(RULES, votes.T, accuracies):
+        good, bad, none = (int(weights[cast == vote].sum()) for vote in (1, -1, 0))
+        rows.append((rule, good, bad, none, float(accuracy) if good + bad else None))
+    return documents.sparkSession.createDataFrame(
+        rows, "rule string, votes_good long, votes_bad long, abstained long, accuracy double"
+    )
+
+
+def quality_rule_accuracies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes and estimated accuracy of every quality rule over all documents."""
+    return rule_accuracies(read(spark, tables_dir, "documents"))
+
+
 def document_quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-based quality of every document."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

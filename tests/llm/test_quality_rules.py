@@ -3,7 +3,7 @@ import collections
 import numpy as np
 import pytest
 
-from reqlake.llm.quality_rules import RULES, good_probabilities, judge_texts
+from reqlake.llm.quality_rules import RULES, good_probabilities, judge_texts, rule_accuracies
 from tests.conftest import tables_dir
 from tests.llm.rows import ODD_TEXTS, documents, made_up_text
 
@@ -80,5 +80,18 @@ def test_junk_is_found_whatever_its_share(spark, share):
     assert (one_bad_vote & judged.kept).any()
 
 
+def test_accuracies_count_every_vote(spark):
+    rng = np.random.default_rng(5)
+    texts = [*ODD_TEXTS, *(made_up_text(rng, 30) for _ in range(20)), *("LOUD WORDS! " * n for n in range(20, 25))]
+    found = {r.rule: r for r in rule_accuracies(documents(spark, texts)).collect()}
+    judged = judge_texts(documents(spark, texts)).toPandas()
+    assert list(found) == list(RULES)
+    for rule, row in found.items():
+        assert (row.votes_good, row.votes_bad, row.abstained) == tuple((judged[rule] == vote).sum() for vote in (1, -1, 0))
+        assert (row.accuracy is None) == (row.votes_good + row.votes_bad == 0)
+        assert row.accuracy is None or 0 <= row.accuracy <= 1
+
+
 def test_empty_table(spark):
     assert judge_texts(documents(spark, [])).collect() == []
+    assert {(r.abstained, r.accuracy) for r in rule_accuracies(documents(spark, [])).collect()} == {(0, None)}
