@@ -59,6 +59,10 @@ def endpoint_weekly_changes(staging: DataFrame, last_day: dt.date | None = None)
     )
 
 
+# The endpoint of a path, in reference SQL.
+ENDPOINT_SQL = """array_to_string(list_transform(string_split(string_split(request_path, '?')[1], '/'), lambda s:
+         CASE WHEN regexp_matches(s, '[0-9]') AND NOT regexp_full_match(s, 'v[0-9]+') THEN '{id}' ELSE s END), '/')"""
+
 ENDPOINT_WEEKLY_CHANGES_SQL = with_staging(
     """
 SELECT http_method, endpoint,
@@ -73,7 +77,6 @@ FROM weekly GROUP BY ALL
     timed="SELECT *, CAST(requested_at AS DATE) AS d FROM stg WHERE requested_at IS NOT NULL AND request_path IS NOT NULL",
     weekly="""
 SELECT http_method, status_code, duration_ms, d > (SELECT max(d) FROM timed) - 7 AS is_now,
-       array_to_string(list_transform(string_split(string_split(request_path, '?')[1], '/'), lambda s:
-         CASE WHEN regexp_matches(s, '[0-9]') AND NOT regexp_full_match(s, 'v[0-9]+') THEN '{id}' ELSE s END), '/') AS endpoint
+       """ + ENDPOINT_SQL + """ AS endpoint
 FROM timed WHERE d > (SELECT max(d) FROM timed) - 14""",
 )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqlake.operators import approx, breakdowns, endpoints, marts, quality, reconcile, sessions
+from reqlake.operators import approx, breakdowns, concurrency, endpoints, marts, quality, reconcile, sessions, surges
 from reqlake.operators import load_queue as queue
 from reqlake.operators.staging import dedup_requests as _dedup
 from reqlake.operators.staging import stg_requests as _staging
@@ -293,6 +293,14 @@ def endpoint_weekly_changes(spark, tables_dir):
     return endpoints.endpoint_weekly_changes(staging(spark, tables_dir))
 
 
+def error_surge_drivers(spark, tables_dir):
+    return surges.error_surge_drivers(staging(spark, tables_dir))
+
+
+def upstream_peak_concurrency(spark, tables_dir):
+    return concurrency.upstream_peak_concurrency(staging(spark, tables_dir))
+
+
 # --- load queue --------------------------------------------------------------
 
 

@@ -6,7 +6,18 @@ repeated rows and repeated keys).
 
 import pytest
 
-from reqlake.operators import breakdowns, endpoints, load_queue, marts, quality, reconcile, sessions, staging
+from reqlake.operators import (
+    breakdowns,
+    concurrency,
+    endpoints,
+    load_queue,
+    marts,
+    quality,
+    reconcile,
+    sessions,
+    staging,
+    surges,
+)
 from reqlake.plans import reports
 from reqlake.sources import requests as source_sql
 from tests.compare import assert_same_rows
@@ -58,6 +69,8 @@ CASES = {
     "interval_preview": (reports.interval_preview, source_sql.INTERVAL_PREVIEW_SQL),
     "client_path_sessions": (reports.client_path_sessions, sessions.CLIENT_PATH_SESSIONS_SQL),
     "endpoint_weekly_changes": (reports.endpoint_weekly_changes, endpoints.ENDPOINT_WEEKLY_CHANGES_SQL),
+    "error_surge_drivers": (reports.error_surge_drivers, surges.ERROR_SURGE_DRIVERS_SQL),
+    "upstream_peak_concurrency": (reports.upstream_peak_concurrency, concurrency.UPSTREAM_PEAK_CONCURRENCY_SQL),
     "raw_scan": (reports.raw_scan, source_sql.RAW_SCAN_SQL),
     "archive_reconciliation": (reports.archive_reconciliation, reconcile.ARCHIVE_RECONCILIATION_SQL),
     "late_rows": (reports.late_rows, reconcile.LATE_ROWS_SQL),
