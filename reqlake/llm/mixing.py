@@ -35,23 +35,25 @@ def domain(quality: int, toxic: int) -> str:
 
 
 class DomainModel:
-    """Softmax regression on which of some telling words a text has."""
+    """Softmax regression on which of some telling words a text has.
+
+    A text's words are found again for each step, as the words of all texts take many times the memory of the texts.
+    """
 
     def __init__(self, texts: list[str], labels: list[int], n_domains: int):
-        found = [self.words(t) for t in texts]
         y = np.eye(n_domains)[labels]
         sizes = y.sum(axis=0)
-        with_word = {word: np.zeros(n_domains) for word, n in Counter(w for f in found for w in f).items() if n >= 3}
-        for words, row in zip(found, y):
-            for word in words & with_word.keys():
+        with_word = {word: np.zeros(n_domains) for word, n in Counter(w for t in texts for w in self.words(t)).items() if n >= 3}
+        for text, row in zip(texts, y):
+            for word in self.words(text) & with_word.keys():
                 with_word[word] += row
         rates = {w: (c + 0.5) / (sizes + 1) for w, c in with_word.items()}
         spread = {w: float(np.ptp(np.sqrt(r))) for w, r in rates.items()}  # equal steps are equally unlikely by chance
         self.places = {w: i for i, w in enumerate(sorted(spread, key=lambda w: (-spread[w], w))[:FEATURES])}
         x = np.zeros((len(texts), len(self.places) + 1))
         x[:, -1] = 1
-        for i, words in enumerate(found):
-            x[i, [self.places[w] for w in words & self.places.keys()]] = 1
+        for i, text in enumerate(texts):
+            x[i, [self.places[w] for w in self.words(text) & self.places.keys()]] = 1
         self.weights = np.zeros((x.shape[1], n_domains))
         self.weights[-1] = np.log((sizes + 0.5) / (len(texts) + 0.5 * n_domains))
         mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import operator
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ LEAST_COUNT = 3
 HIDDEN = 24
 EPOCHS = 60
 BATCH = 64
+WORDS_AT_ONCE = 1 << 19
 
 
 def shape(token: str) -> str:
@@ -50,8 +52,11 @@ class Vocabulary(dict):
     def __missing__(self, token: str) -> int:
         return self.get(shape(token), 0)
 
+    def ids(self, tokens: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+
 
-def build_vocabulary(texts: list[list[str]]) -> Vocabulary:
+def build_vocabulary(texts: Iterable[list[str]]) -> Vocabulary:
     """All tokens that occur ``LEAST_COUNT`` times; the rest are known by their shape."""
     counts = Counter(token for tokens in texts for token in tokens)
     kept = sorted((t for t, n in counts.items() if n >= LEAST_COUNT), key=lambda t: (-counts[t], t))
@@ -59,18 +64,32 @@ def build_vocabulary(texts: list[list[str]]) -> Vocabulary:
     return Vocabulary({name: i + 1 for i, name in enumerate([*shapes, *kept])})
 
 
-def word_vectors(texts: list[np.ndarray], size: int, rng: np.random.Generator) -> np.ndarray:
+def in_groups(texts: Iterable[np.ndarray], words: int = WORDS_AT_ONCE) -> Iterator[list[np.ndarray]]:
+    """The texts in lists of at least ``words`` words, but for the last."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= words:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def word_vectors(texts: Iterable[np.ndarray], size: int, rng: np.random.Generator) -> np.ndarray:
     """Sums of the neighbours' signatures, scaled to length one."""
     places = rng.integers(0, DIMENSIONS, (size, SIGNS))
     signs = rng.choice([-1.0, 1.0], (size, SIGNS))
     vectors = np.zeros(size * DIMENSIONS)
-    for distance in range(1, CONTEXT + 1):
-        left = np.concatenate([t[:-distance] for t in texts])
-        right = np.concatenate([t[distance:] for t in texts])
-        for word, neighbour in ((left, right), (right, left)):
-            for k in range(SIGNS):
-                cells = word * DIMENSIONS + places[neighbour, k]
-                vectors += np.bincount(cells, weights=signs[neighbour, k], minlength=len(vectors))
+    for group in in_groups(texts):
+        for distance in range(1, CONTEXT + 1):
+            left = np.concatenate([t[:-distance] for t in group])
+            right = np.concatenate([t[distance:] for t in group])
+            for word, neighbour in ((left, right), (right, left)):
+                for k in range(SIGNS):
+                    cells = word * DIMENSIONS + places[neighbour, k]
+                    vectors += np.bincount(cells, weights=signs[neighbour, k], minlength=len(vectors))
     vectors = vectors.reshape(size, DIMENSIONS)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
@@ -89,9 +108,6 @@ class QualityModel:
         self.centre = self.scale = np.zeros(0)
         self.temperature = 1.0
 
-    def ids(self, tokens: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.vocabulary.__getitem__, tokens), np.int64, len(tokens))
-
     def pooled(self, tokens: list[str]) -> np.ndarray:
         """Mean and standard deviation of a text's word vectors, and how often a word repeats one just before it.
 
@@ -100,7 +116,7 @@ class QualityModel:
         """
         if not tokens:
             return np.zeros(FEATURES)
-        words, counts = np.unique(self.ids(tokens), return_counts=True)
+        words, counts = np.unique(self.vocabulary.ids(tokens), return_counts=True)
         mean, square = np.split(counts @ self.vectors[words] / len(tokens), 2)
         echoes = [sum(map(operator.eq, tokens, tokens[back:])) / len(tokens) for back in ECHOES]
         return np.concatenate((mean, np.sqrt(np.maximum(square - mean**2, 0)), echoes, [len(tokens) / (len(tokens) + FEW_WORDS)]))
@@ -154,15 +170,15 @@ class QualityModel:
 
 
 def fit_quality_model(texts: list[str], labels: np.ndarray, seed: int = 0) -> QualityModel:
-    """A model fitted on four fifths of the rows and calibrated on the rest."""
+    """A model fitted on four fifths of the rows and calibrated on the rest.
+
+    Texts are split into tokens again for each step, as the tokens of all take many times the memory of the texts.
+    """
     rng = np.random.default_rng(seed)
-    tokens = [TOKEN.findall(t) for t in texts]
-    vocabulary = build_vocabulary(tokens)
-    size = len(vocabulary) + 1
-    model = QualityModel(vocabulary, np.zeros((size, DIMENSIONS)))
-    vectors = word_vectors([model.ids(t) for t in tokens], size, rng)
-    model.vectors = np.hstack((vectors, vectors**2))
-    pooled = np.array([model.pooled(t) for t in tokens])
+    vocabulary = build_vocabulary(map(TOKEN.findall, texts))
+    vectors = word_vectors((vocabulary.ids(TOKEN.findall(t)) for t in texts), len(vocabulary) + 1, rng)
+    model = QualityModel(vocabulary, vectors)
+    pooled = np.array([model.pooled(TOKEN.findall(t)) for t in texts])
     order = rng.permutation(len(texts))
     spare = order[: len(order) // 5]
     train = order[len(order) // 5 :]

@@ -1,5 +1,7 @@
 """The two learned operators and the pipeline, on the sf0.1 and sf0.01 tables."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reqlake.llm.labelled import training_sample
 from reqlake.llm.mixing import document_rates, fit_steps, mixing_rates, rate
-from reqlake.llm.quality_classifier import document_quality_scores, quality_scorer
+from reqlake.llm.quality_classifier import document_quality_scores, fit_quality_model, quality_scorer
 from reqlake.llm.tables import stored
 from tests.conftest import tables_dir
 from tests.llm.rows import ODD_TEXTS, documents, made_up_text
@@ -115,3 +117,14 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark):
         assert 0 < docs.count() <= before
         before = docs.count()
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() == before
+
+
+def test_fitting_takes_little_more_memory_than_the_texts():
+    rng = np.random.default_rng(6)
+    words = np.array([f"word{a}{b}" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"])
+    texts = [" ".join(rng.choice(words, 4_000)) for _ in range(250)]
+    tracemalloc.start()
+    fit_quality_model(texts, np.arange(len(texts)) % 2)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 6 * sum(map(len, texts))
