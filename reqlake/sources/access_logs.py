@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reqlake.functions.expressions import ntz_literal
 from reqlake.schema import RAW_COLUMNS
+from reqlake.session import scratch_folder
 from reqlake.sources.archive import path_exists, write_partitioned
 from reqlake.sources.tables import read_archive
 
@@ -28,30 +29,38 @@ FILES_SCHEMA = "file string, number long"
 
 
 def text(field: str) -> Column:
-    """A text field with its escaped bytes put back; null for ``-``."""
+    """A text field with its escaped bytes put back, if it has any; null for ``-``."""
     escaped = F.replace(F.replace(F.col(field), F.lit("%"), F.lit("%25")), F.lit("+"), F.lit("%2B"))
     decoded = F.url_decode(F.regexp_replace(escaped, r"\\x([0-9A-Fa-f]{2})", "%$1"))
-    return F.when(F.col(field) != "-", decoded)
+    return F.when(F.col(field) != "-", F.when(F.contains(F.col(field), F.lit("\\")), decoded).otherwise(F.col(field)))
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """``id`` and ``value`` of every line, and ``request``, its raw columns: null for a line that is no request."""
-    fields = lines.select("id", "value", *(F.regexp_extract("value", LINE, i + 1).alias(name) for i, name in enumerate(FIELDS)))
-    micros = F.unix_micros(F.try_to_timestamp("time", F.lit(TIME)))
+    """The lines with ``request``, the raw columns but ``id``: null for a line that is no request.
+
+    The expression is matched once a line. Its groups are put on lines of their own, which a line cannot hold, and split.
+    """
+    groups = "".join(f"${i + 1}\n" for i in range(len(FIELDS)))
+    split = lines.withColumn("parts", F.split(F.regexp_replace("value", LINE, groups), "\n"))
+    fields = split.select(*lines.columns, *(F.get("parts", F.lit(i)).alias(name) for i, name in enumerate(FIELDS)))
+    fields = fields.withColumn("micros", F.unix_micros(F.try_to_timestamp("time", F.lit(TIME))))
     columns = {
-        "id": F.col("id"),
         **{name: text(name) for name in ("method", "path", "upstream", "client_ip", "user_agent")},
         "status_code": F.expr("try_cast(status_code AS int)"),
         "duration_ms": F.expr("try_cast(duration_ms AS bigint)"),
         "response_size": F.expr("try_cast(response_size AS bigint)"),
-        "created_at": F.timestamp_add("MICROSECOND", micros, ntz_literal("1970-01-01 00:00:00")),
+        "created_at": F.timestamp_add("MICROSECOND", "micros", ntz_literal("1970-01-01 00:00:00")),
     }
-    request = F.struct(*(columns[name].alias(name) for name in RAW_COLUMNS))
-    return fields.select("id", "value", F.when((F.col("method") != "") & micros.isNotNull(), request).alias("request"))
+    request = F.struct(*(columns[name].alias(name) for name in RAW_COLUMNS if name != "id"))
+    return fields.select(*lines.columns, F.when(F.col("method").isNotNull() & F.col("micros").isNotNull(), request).alias("request"))
 
 
 def numbered_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Every line of ``files`` with an ``id`` made of its file's number and its own, however Spark splits the files."""
+    """``id``, ``value`` and ``request`` of every line of ``files``; ``value`` is null where there is a request.
+
+    The ``id`` is made of the file's number and the line's own, however Spark splits the files. Lines are read and parsed
+    once and stored with their place in the piece of a file that a task reads; the lines of earlier pieces are added then.
+    """
     paths = [unquote(row["file"]) for row in files.select("file").collect()]
     lines = spark.read.option("lineSep", "\n").text(paths).select(
         "value",
@@ -59,17 +68,17 @@ def numbered_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
+    lines = parsed(lines).withColumn("value", F.when(F.col("request").isNull(), F.col("value")))
+    folder = scratch_folder(spark, "log_lines")
+    lines.write.parquet(folder)
+    lines = spark.read.schema(lines.schema).parquet(folder)
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file", "block").count()
-    first = blocks.select("file", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("lines_before"))
-    in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("place"))
-    # one row per file, and per piece of a file that a task reads
-    return (
-        lines.withColumn("in_block", in_block)
-        .join(F.broadcast(first), ["file", "block"])
-        .join(F.broadcast(files), "file")
-        .select((F.col("number") * LINES_PER_FILE + F.col("lines_before") + F.col("in_block")).alias("id"), "value")
-    )
+    blocks = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"))
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1
+    # one row per piece of a file
+    starts = blocks.withColumn("shift", shift).join(F.broadcast(files), "file")
+    starts = starts.select("file", "block", (F.col("number") * LINES_PER_FILE + F.col("shift")).alias("start"))
+    return lines.join(F.broadcast(starts), ["file", "block"]).select((F.col("start") + F.col("place")).alias("id"), "value", "request")
 
 
 def import_access_logs(spark: SparkSession, logs: str | Sequence[str], archive_root: str, import_root: str) -> DataFrame:
@@ -95,13 +104,13 @@ def import_access_logs(spark: SparkSession, logs: str | Sequence[str], archive_r
     files = table(seen, FILES_SCHEMA).join(table(done, "number long"), "number", "left_anti").select("file", "number")
     files = spark.createDataFrame(files.collect(), FILES_SCHEMA)
     if not files.isEmpty():
-        lines = parsed(numbered_lines(spark, files))
+        lines = numbered_lines(spark, files)
 
         def missing(rows: DataFrame, stored: DataFrame) -> DataFrame:
             begun = stored.select("id", F.floor(F.col("id") / LINES_PER_FILE).alias("number")).join(F.broadcast(files), "number")
             return rows.join(begun.select("id"), "id", "left_anti")
 
-        requests = lines.where("request IS NOT NULL").select("request.*")
+        requests = lines.where("request IS NOT NULL").select("id", "request.*")
         if path_exists(spark, archive_root):
             requests = missing(requests, read_archive(spark, archive_root))
         write_partitioned(requests, archive_root, "append")
