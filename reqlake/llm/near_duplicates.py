@@ -38,14 +38,18 @@ BLOCK_SHINGLES = 1_000_000
 LARGE_GROUP = 4  # blocks from which comparing with the pivot first is worth one more copy of each set
 COLUMNS = 8_192
 SORTED_DF = 100_000
+HASHED_BYTES = 1 << 20  # every byte takes some 50 more while words are hashed
 
 
 def shingle_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Each text's distinct shingle hashes in ascending order, A-Z taken as a-z."""
     for rows in text_slices(batches):
-        words, offsets = split_words(pc.ascii_lower(rows.column("text")))
-        hashes, starts = shingles(word_hashes(words), offsets, width)
-        yield rows, [np.unique(hashes[a:b]) for a, b in zip(starts, starts[1:])]
+        sets: list[np.ndarray] = []
+        for few in text_slices([rows], size=HASHED_BYTES):
+            words, offsets = split_words(pc.ascii_lower(few.column("text")))
+            hashes, starts = shingles(word_hashes(words), offsets, width)
+            sets += [np.unique(hashes[a:b]) for a, b in zip(starts, starts[1:])]
+        yield rows, sets
 
 
 def set_key(hashes: np.ndarray) -> int:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import LongType
 
 from reqlake.llm.tables import read, stored
 from reqlake.llm.tokens import SLICE_BYTES, default_vocabulary, text_encoder
@@ -79,17 +79,38 @@ def curve_numbers(texts: pa.Array) -> np.ndarray:
     return hilbert_numbers(np.minimum(places * (1 << BITS), (1 << BITS) - 1), BITS)
 
 
-@F.arrow_udf(LongType())
-def curve_number(texts: pa.Array) -> pa.Array:
+def curve_places(texts: pa.Array, ties: pa.Array) -> np.ndarray:
+    """The Hilbert number of each text, followed by bits of a hash that also split many texts of one cell."""
     slices = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], size=SLICE_BYTES)
-    return pa.array(np.concatenate([np.zeros(0, np.int64), *(curve_numbers(s.column("text")) for s in slices)]))
+    numbers = np.concatenate([np.zeros(0, np.int64), *(curve_numbers(s.column("text")) for s in slices)])
+    rest = ties.to_numpy().view(np.uint64) >> np.uint64(1 + DIMENSIONS * BITS)
+    return numbers << (63 - DIMENSIONS * BITS) | rest.astype(np.int64)
+
+
+@F.arrow_udf(LongType())
+def curve_place(texts: pa.Array, ties: pa.Array) -> pa.Array:
+    return pa.array(curve_places(texts, ties))
+
+
+def in_stretches(keyed: DataFrame, starts: np.ndarray) -> DataFrame:
+    """``keyed`` with each text's ``place`` and the ``stretch`` it lies in, for stretches that begin at ``starts``.
+
+    One function finds both: with two, each task would hold two Python workers.
+    """
+
+    @F.arrow_udf("place long, stretch int")
+    def placed(texts: pa.Array, ties: pa.Array) -> pa.Array:
+        places = curve_places(texts, ties)
+        stretches = np.searchsorted(starts, places, side="right").astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(places), pa.array(stretches)], names=["place", "stretch"])
+
+    return keyed.withColumn("placed", placed("text", "tie")).select(*keyed.columns, "placed.*")
 
 
 def along_curve(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` in partitions that are even stretches of the curve, each in its order.
 
-    A sample finds where the stretches begin, so the curve number of most texts is
-    computed once. A hash after the number also splits many documents of one cell.
+    A sample finds where the stretches begin, so the place of most texts is computed once.
     """
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -97,20 +118,11 @@ def along_curve(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
         "tie", F.xxhash64("doc_id", "text")
     )
-    place = F.shiftleft(curve_number("text"), 63 - DIMENSIONS * BITS).bitwiseOR(
-        F.shiftrightunsigned("tie", 1 + DIMENSIONS * BITS)
-    )
-    sample = keyed.where(F.pmod("tie", F.lit(every)) == 0).select(place.alias("place"))
+    sample = keyed.where(F.pmod("tie", F.lit(every)) == 0).select(curve_place("text", "tie").alias("place"))
     shares = [i / parts for i in range(1, parts)] or [1.0]
     starts = np.array(sample.agg(F.percentile_approx("place", shares, 100 * parts)).first()[0] or [], np.int64)
-
-    @F.arrow_udf(IntegerType())
-    def stretch(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(starts[: parts - 1], places.to_numpy(), side="right").astype(np.int32))
-
     return (
-        keyed.withColumn("place", place)
-        .withColumn("stretch", stretch("place"))
+        in_stretches(keyed, starts[: parts - 1])
         .repartitionById(parts, F.col("stretch"))
         .sortWithinPartitions("place", "tie", "doc_id")
         .select("doc_id", "text")

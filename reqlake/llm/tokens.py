@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 
 from reqlake.llm.words import split_words
 
-KEPT_PIECES = 600_000
+KEPT_PIECES = 250_000  # each takes some 300 bytes in every worker
 SLICE_BYTES = 2 << 20  # every byte takes some 40 more while it is encoded
 # How the vocabulary file splits normalised text into pieces.
 PIECE = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)"
@@ -92,6 +92,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids with ``end_id`` after each text, and each text's offsets. A null text is empty."""
+        pa.default_memory_pool().release_unused()  # what the texts before took
         named = pc.fill_null(pc.match_substring_regex(texts, self.special), False) if self.special else None
         whole = {} if named is None else {i: texts[i].as_py() for i in np.flatnonzero(named.to_numpy(zero_copy_only=False))}
         words, offsets = split_words(pc.if_else(named, "", texts) if whole else texts)

@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reqlake.llm import near_duplicates
@@ -116,3 +119,16 @@ def test_components_of_long_chains(spark):
     for chain in (names[:51], names[52:121], names[121:]):
         want |= {n: min(chain) for n in chain}
     assert found == want
+
+
+def test_hashing_many_texts_takes_little_memory():
+    text = made_up_text(np.random.default_rng(4), 2_000)
+    texts = pa.array([text] * ((7 << 20) // len(text)))
+    tracemalloc.start()
+    try:
+        ((_, sets),) = near_duplicates.shingle_sets([pa.RecordBatch.from_arrays([texts], ["text"])], 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sets) == len(texts)
+    assert peak < 100 << 20

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from reqlake.llm.packing import SEQUENCE_LENGTH, hilbert_numbers, pack_documents
+from reqlake.llm.packing import SEQUENCE_LENGTH, along_curve, hilbert_numbers, pack_documents
 from reqlake.llm.token_files import checksums, read_token_files, write_token_files
 from reqlake.llm.tokens import TextEncoder, default_vocabulary
 from reqlake.session import scratch_folder
@@ -106,3 +106,8 @@ def test_packed_pieces_hold_every_id_once(spark):
 
 def test_packing_an_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_ordering_takes_one_python_worker_per_task(spark):
+    plan = along_curve(documents(spark, ODD_TEXTS))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
